@@ -29,12 +29,22 @@ def lookup_key(
     """
     out_col = out_col or dim_id_col
     d = dim.select(F.col(dim_name_col).alias("_lk_name"), F.col(dim_id_col).alias("_lk_id"))
+
+    def attach(rows: DataFrame, side: DataFrame) -> DataFrame:
+        on = F.col(fact_col) == F.col("_lk_name")
+        if condition is not None:
+            on = on & condition
+        return rows.join(side, on, "left").drop("_lk_name").withColumnRenamed("_lk_id", out_col)
+
     if small_enough_to_broadcast(dim):
-        d = F.broadcast(d)
-    on = F.col(fact_col) == F.col("_lk_name")
-    if condition is not None:
-        on = on & condition
-    return fact.join(d, on, "left").drop("_lk_name").withColumnRenamed("_lk_id", out_col)
+        return attach(fact, F.broadcast(d))
+    # Shuffled join: rows without a label can never match, so they bypass the
+    # shuffle instead of all hashing to one partition.
+    labelled = attach(fact.filter(F.col(fact_col).isNotNull()), d)
+    unlabelled = fact.filter(F.col(fact_col).isNull()).withColumn(
+        out_col, F.lit(None).cast(dim.schema[dim_id_col].dataType)
+    )
+    return labelled.unionByName(unlabelled)
 
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
