@@ -126,7 +126,7 @@ PROFESSION_DIM_COMPAT_SQL = (
 PERSON_PROFESSION_SQL = (
     "WITH " + STAGED_SQL["name_basics"] + ", " + _triples_sql(_PRESENT) + ", " + _DIM_SQL
     + " SELECT DISTINCT " + sql_id("t.nconst") + " AS person_id, d.profession_id, "
-    "CAST(t.profession_rank AS BIGINT) FROM triples t JOIN dim d USING (profession_name) "
+    "CAST(t.profession_rank AS BIGINT) AS profession_rank FROM triples t JOIN dim d USING (profession_name) "
     "WHERE " + sql_id("t.nconst") + " IS NOT NULL"
 )
 
