@@ -15,13 +15,16 @@ The offsets table has at most one row per partition, so its broadcast is bounded
 by the partition count, not by the data. The exact row count found on the way
 is recorded on the result, so later joins can decide to broadcast a dimension
 only when it is provably small.
+
+Dimensions (distinct labels) are usually small; ``number_small_or_large``
+counts them first and numbers a provably small one with a single window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowforge.session import checkpoint_dir
@@ -83,12 +86,30 @@ def small_enough_to_broadcast(df: DataFrame) -> bool:
     return n is not None and n <= BROADCAST_ROWS
 
 
+SINGLE_TASK_ROWS = 1_000_000  # a dimension this small is numbered in one task
+
+
+def number_small_or_large(df: DataFrame, order: Sequence, id_col: str) -> DataFrame:
+    """Number a dimension-like table 1..n, choosing the plan by its exact size.
+
+    One count job sizes the input. Up to ``SINGLE_TASK_ROWS`` rows, a single
+    ``row_number()`` window numbers it inside the consuming query with no extra
+    job; beyond that, the distributed ``number_rows`` takes over. Either way the
+    exact size is recorded for broadcast decisions."""
+    rows = df.count()
+    if rows > SINGLE_TASK_ROWS:
+        return number_rows(df, order, id_col)
+    w = Window.orderBy(*_sort_cols(order))
+    numbered = df.select(F.row_number().over(w).cast("long").alias(id_col), *df.columns)
+    return remember_rows(numbered, rows)
+
+
 def dimension_by_name(values: DataFrame, name_col: str, id_col: str) -> DataFrame:
     """Distinct non-null values numbered 1..n in ascending byte order.
 
     Returns (id_col, name_col)."""
     names = values.select(name_col).filter(F.col(name_col).isNotNull()).distinct()
-    numbered = number_rows(names, [F.col(name_col).asc()], id_col)
+    numbered = number_small_or_large(names, [F.col(name_col).asc()], id_col)
     return remember_rows(numbered.select(id_col, name_col), known_rows(numbered))
 
 
@@ -103,6 +124,8 @@ def dimension_by_frequency(
         .groupBy(name_col)
         .agg(F.count(F.lit(1)).alias("_count"))
     )
-    numbered = number_rows(counts, [F.col("_count").desc(), F.col(name_col).asc()], id_col)
+    numbered = number_small_or_large(
+        counts, [F.col("_count").desc(), F.col(name_col).asc()], id_col
+    )
     keep = [id_col, name_col] + ([F.col("_count").alias(count_col)] if count_col else [])
     return remember_rows(numbered.select(*keep), known_rows(numbered))
