@@ -234,3 +234,96 @@ def job_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("name")).alias("names"),
         F.sum("credits").cast("long").alias("credits"),
     ).filter(F.col("variants") >= 2)
+
+
+# --- reference SQL (DuckDB over the raw tables) ------------------------------------
+
+from rowforge.plans.people import PERSON_PROFESSION_CTE, PROFESSION_DIM_CTE, TRIPLES_CTE  # noqa: E402
+from rowforge.sources.dumps import STAGED_SQL, sql_id  # noqa: E402
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ", ".join(parts)
+
+
+_S = STAGED_SQL
+_GENRES = (_S["title_basics"], titles.GENRE_NAMES_CTE, titles.GENRE_DIM_CTE, titles.BRIDGE_CTE)
+_TITLE = (titles.TYPE_DIM_CTE, titles.TITLE_CTE)
+_CREDIT = (_S["title_principals"], credits.CATEGORY_DIM_CTE, credits.JOB_DIM_CTE, credits.CREDIT_CTE)
+
+GENRE_RATING_SUMMARY_SQL = _with(*_GENRES, _S["title_ratings"], facts.RATING_CTE) + (
+    " SELECT d.genre_name, count(DISTINCT r.title_id) AS rated_titles, coalesce(sum(r.number_of_votes), 0) "
+    "AS total_votes, avg(r.average_rating) AS mean_rating, sum(r.average_rating * r.number_of_votes) / "
+    "nullif(sum(r.number_of_votes), 0) AS weighted_rating FROM genre_dim d LEFT JOIN bridge b "
+    "ON d.genre_id = b.genre_id LEFT JOIN rating r ON r.title_id = b.title_id GROUP BY d.genre_name"
+)
+
+TOP_TITLES_PER_GENRE_SQL = _with(*_GENRES, *_TITLE, _S["title_ratings"], facts.RATING_CTE) + (
+    " SELECT genre_name, CAST(rank AS INTEGER) AS rank, title_id, primary_title, average_rating, "
+    "number_of_votes FROM (SELECT d.genre_name, b.title_id, t.primary_title, r.average_rating, "
+    "r.number_of_votes, row_number() OVER (PARTITION BY d.genre_id ORDER BY r.average_rating DESC NULLS LAST, "
+    "r.number_of_votes DESC NULLS LAST, b.title_id) AS rank FROM bridge b JOIN rating r USING (title_id) "
+    "JOIN genre_dim d ON d.genre_id = b.genre_id LEFT JOIN title t ON t.title_id = b.title_id "
+    "WHERE r.number_of_votes >= 100) WHERE rank <= 10"
+)
+
+TITLES_PER_DECADE_AND_TYPE_SQL = _with(_S["title_basics"], *_TITLE) + (
+    " SELECT t.start_year - (t.start_year % 10) AS decade, d.type_name, count(*) AS titles FROM title t "
+    "LEFT JOIN type_dim d ON t.type_id = d.type_id GROUP BY 1, 2"
+)
+
+SERIES_EPISODE_SUMMARY_SQL = _with(_S["title_basics"], _S["title_episode"], *_TITLE, facts.EPISODE_CTE) + (
+    " SELECT e.title_id AS series_id, any_value(t.primary_title) AS series_title, count(*) AS episodes, "
+    "count(DISTINCT e.season_number) AS seasons, max(e.season_number) AS max_season, "
+    "count(*) FILTER (WHERE e.season_number IS NULL) AS unnumbered FROM episode e LEFT JOIN title t "
+    "ON t.title_id = e.title_id GROUP BY e.title_id"
+)
+
+SERIES_SEASON_RATINGS_SQL = _with(_S["title_episode"], _S["title_ratings"], facts.EPISODE_CTE, facts.RATING_CTE) + (
+    " SELECT e.title_id AS series_id, e.season_number, count(*) AS rated_episodes, avg(r.average_rating) "
+    "AS mean_rating, sum(r.number_of_votes) AS total_votes FROM episode e JOIN rating r "
+    "ON e.title_episode_id = r.title_id GROUP BY 1, 2"
+)
+
+PERSON_CREDIT_COUNTS_SQL = _with(*_CREDIT) + (
+    " SELECT c.person_id, cat.category_name, count(DISTINCT c.title_id) AS titles, count(*) AS credits "
+    "FROM credit c JOIN cat USING (category_id) GROUP BY 1, 2"
+)
+
+PERSON_CAREER_SPAN_SQL = _with(*_CREDIT, _S["title_basics"], *_TITLE) + (
+    " SELECT p.person_id, count(*) AS titles, count(t.start_year) AS dated_titles, min(t.start_year) "
+    "AS first_year, max(t.start_year) AS last_year FROM (SELECT DISTINCT person_id, title_id FROM credit) p "
+    "LEFT JOIN (SELECT title_id, any_value(start_year) AS start_year FROM title GROUP BY title_id) t "
+    "USING (title_id) GROUP BY p.person_id"
+)
+
+_CREW = (_S["title_crew"], _S["name_basics"], facts.PROFESSION_CTE, facts.CREW_CTE)
+
+DIRECTOR_WRITER_TITLES_SQL = _with(*_CREW) + (
+    " SELECT c.title_id, c.person_id FROM crew c JOIN prof p USING (profession_id) WHERE p.profession_name "
+    "IN ('director', 'writer') GROUP BY 1, 2 HAVING count(DISTINCT p.profession_name) = 2"
+)
+
+KNOWN_FOR_WITHOUT_CREDIT_SQL = _with(*_CREDIT, _S["title_basics"], *_TITLE, _S["name_basics"]) + (
+    ", known AS (SELECT DISTINCT " + sql_id("nconst") + " AS person_id, " + sql_id("item") + " AS title_id "
+    "FROM (SELECT nconst, l[i] AS item FROM (SELECT nconst, string_split(knownForTitles, ',') AS l FROM "
+    "staged_name_basics WHERE knownForTitles IS NOT NULL AND knownForTitles NOT IN ('\\N', '')), "
+    "range(1, 5) r(i) WHERE i <= len(l)) WHERE " + sql_id("nconst") + " IS NOT NULL AND " + sql_id("item")
+    + " IS NOT NULL) SELECT k.person_id, k.title_id, EXISTS (SELECT 1 FROM title t WHERE t.title_id = "
+    "k.title_id) AS title_exists FROM known k WHERE NOT EXISTS (SELECT 1 FROM credit c WHERE "
+    "c.person_id = k.person_id AND c.title_id = k.title_id)"
+)
+
+CREW_PROFESSION_GAPS_SQL = _with(*_CREW, TRIPLES_CTE, PROFESSION_DIM_CTE, PERSON_PROFESSION_CTE) + (
+    " SELECT c.person_id, p.profession_name AS role, count(DISTINCT c.title_id) AS titles, EXISTS (SELECT 1 "
+    "FROM staged_name_basics n WHERE " + sql_id("n.nconst") + " = c.person_id) AS person_known FROM crew c "
+    "JOIN prof p USING (profession_id) WHERE NOT EXISTS (SELECT 1 FROM pp WHERE pp.person_id = c.person_id "
+    "AND pp.profession_id = c.profession_id) GROUP BY 1, 2"
+)
+
+JOB_SPELLING_VARIANTS_SQL = _with(_S["title_principals"]) + (
+    ", jobs AS (SELECT job AS name, count(*) AS credits FROM staged_title_principals WHERE job IS NOT NULL "
+    "AND job <> '\\N' GROUP BY job) SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS folded, "
+    "CAST(count(*) AS INTEGER) AS variants, list_sort(list(name)) AS names, sum(credits) AS credits "
+    "FROM jobs GROUP BY 1 HAVING count(*) >= 2"
+)

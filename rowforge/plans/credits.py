@@ -151,3 +151,13 @@ CREDIT_TABLE_SQL = (
     "FROM credits c LEFT JOIN cat ON c.category = cat.category_name LEFT JOIN job ON c.job = job.job_name "
     "WHERE c.title_id IS NOT NULL AND c.person_id IS NOT NULL"
 )
+
+# CTE fragments shared with the SQL of queries built on these tables.
+CATEGORY_DIM_CTE = _CAT_DIM
+JOB_DIM_CTE = _JOB_DIM
+CREDIT_CTE = (
+    "credit AS (SELECT c.title_id, c.person_id, cat.category_id, job.job_id FROM (SELECT DISTINCT "
+    + sql_id("tconst") + " AS title_id, " + sql_id("nconst") + " AS person_id, category, nullif(job, '\\N') AS job "
+    "FROM staged_title_principals) c LEFT JOIN cat ON c.category = cat.category_name LEFT JOIN job "
+    "ON c.job = job.job_name WHERE c.title_id IS NOT NULL AND c.person_id IS NOT NULL)"
+)

@@ -168,3 +168,25 @@ CREW_TABLE_COMPAT_SQL = (
     "JOIN prof p ON p.profession_name = m.role WHERE m.item <> '\\N' AND " + sql_id("m.tconst")
     + " IS NOT NULL AND " + sql_id("m.item") + " IS NOT NULL"
 )
+
+# CTE fragments shared with the SQL of queries built on these tables.
+RATING_CTE = (
+    "rating AS (SELECT " + sql_id("tconst") + " AS title_id, round(CASE WHEN regexp_matches(averageRating, "
+    + _SQL_NUMBER + ") THEN TRY_CAST(averageRating AS DOUBLE) END, 1) AS average_rating, "
+    + sql_digits("numVotes") + " AS number_of_votes FROM staged_title_ratings WHERE " + sql_id("tconst")
+    + " IS NOT NULL)"
+)
+EPISODE_CTE = (
+    "episode AS (SELECT " + sql_id("tconst") + " AS title_episode_id, " + sql_id("parentTconst")
+    + " AS title_id, " + sql_digits("seasonNumber") + " AS season_number FROM staged_title_episode WHERE "
+    + sql_id("tconst") + " IS NOT NULL)"
+)
+PROFESSION_CTE = _PROF
+CREW_CTE = (
+    "crew AS (SELECT DISTINCT " + sql_id("m.tconst") + " AS title_id, " + sql_id("m.item")
+    + " AS person_id, p.profession_id FROM (SELECT tconst, unnest(string_split(directors, ',')) AS item, "
+    "'director' AS role FROM staged_title_crew WHERE directors IS NOT NULL AND directors NOT IN ('\\N', '') "
+    "UNION ALL SELECT tconst, unnest(string_split(writers, ',')), 'writer' FROM staged_title_crew "
+    "WHERE writers IS NOT NULL AND writers NOT IN ('\\N', '')) m JOIN prof p ON p.profession_name = m.role "
+    "WHERE " + sql_id("m.tconst") + " IS NOT NULL AND " + sql_id("m.item") + " IS NOT NULL)"
+)

@@ -145,3 +145,11 @@ PERSON_KNOWN_FOR_SQL = (
     + sql_id("item") + " AS title_id FROM items WHERE " + sql_id("nconst") + " IS NOT NULL AND "
     + sql_id("item") + " IS NOT NULL"
 )
+
+# CTE fragments shared with the SQL of queries built on these tables.
+PERSON_PROFESSION_CTE = (
+    "pp AS (SELECT DISTINCT " + sql_id("t.nconst") + " AS person_id, d.profession_id FROM triples t "
+    "JOIN dim d USING (profession_name) WHERE " + sql_id("t.nconst") + " IS NOT NULL)"
+)
+TRIPLES_CTE = _triples_sql(_PRESENT)
+PROFESSION_DIM_CTE = _DIM_SQL

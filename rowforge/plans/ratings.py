@@ -124,3 +124,42 @@ def rating_vote_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("last.number_of_votes") - F.col("first.number_of_votes")).alias("vote_gain"),
         (F.col("last.average_rating") - F.col("first.average_rating")).alias("rating_change"),
     )
+
+
+# --- reference SQL (DuckDB over the raw tables) ------------------------------------
+
+from rowforge.sources.dumps import STAGED_SQL, sql_digits, sql_id  # noqa: E402
+
+_NUM = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_DELIVERIES = (
+    "d AS (SELECT " + sql_id("tconst") + " AS title_id, CASE WHEN regexp_matches(averageRating, " + _NUM
+    + ") THEN TRY_CAST(averageRating AS DOUBLE) END AS average_rating, " + sql_digits("numVotes")
+    + " AS number_of_votes, dump_date, received_at FROM (SELECT DISTINCT dump_date, received_at, tconst, "
+    "averageRating, numVotes FROM ratings_history) WHERE " + sql_id("tconst") + " IS NOT NULL)"
+)
+
+UPSERT_CURRENT_RATINGS_SQL = (
+    "WITH " + STAGED_SQL["title_ratings"] + ", " + _DELIVERIES + ", base AS (SELECT " + sql_id("tconst")
+    + " AS title_id, CASE WHEN regexp_matches(averageRating, " + _NUM + ") THEN TRY_CAST(averageRating AS "
+    "DOUBLE) END AS average_rating, " + sql_digits("numVotes") + " AS number_of_votes, NULL::DATE AS dump_date, "
+    "NULL::TIMESTAMP AS received_at, 0 AS pri FROM staged_title_ratings WHERE " + sql_id("tconst")
+    + " IS NOT NULL), u AS (SELECT * FROM base UNION ALL SELECT *, 1 FROM d) SELECT title_id, average_rating, "
+    "number_of_votes, dump_date AS as_of FROM (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY "
+    "pri DESC, dump_date DESC NULLS LAST, received_at DESC NULLS LAST, number_of_votes DESC NULLS LAST) AS rn "
+    "FROM u) WHERE rn = 1"
+)
+
+RATINGS_AS_OF_DATE_SQL = (
+    "WITH " + _DELIVERIES + " SELECT title_id, average_rating, number_of_votes, dump_date FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY title_id ORDER BY dump_date DESC, received_at DESC, number_of_votes "
+    "DESC NULLS LAST) AS rn FROM d WHERE dump_date <= DATE '2026-02-15') WHERE rn = 1"
+)
+
+RATING_VOTE_CHANGES_SQL = (
+    "WITH " + _DELIVERIES + ", o AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY dump_date, "
+    "received_at DESC) AS f, row_number() OVER (PARTITION BY title_id ORDER BY dump_date DESC, received_at "
+    "DESC) AS l FROM d) SELECT a.title_id, a.dump_date AS first_date, b.dump_date AS last_date, "
+    "(SELECT count(DISTINCT dump_date) FROM d WHERE d.title_id = a.title_id) AS deliveries, "
+    "b.number_of_votes - a.number_of_votes AS vote_gain, b.average_rating - a.average_rating AS rating_change "
+    "FROM o a JOIN o b ON a.title_id = b.title_id AND a.f = 1 AND b.l = 1"
+)

@@ -209,3 +209,14 @@ TITLE_TABLE_COMPAT_SQL = _title_sql(
     "(CASE WHEN b.endYear <> '\\N' THEN " + _sql_leading("b.endYear") + " END)",
     "(CASE WHEN b.runtimeMinutes <> '\\N' THEN " + _sql_leading("b.runtimeMinutes") + " END)",
 )
+
+# CTE fragments shared with the SQL of queries built on these tables.
+GENRE_NAMES_CTE = _GENRE_NAMES_SQL
+GENRE_DIM_CTE = _GENRE_DIM_SQL
+BRIDGE_CTE = _BRIDGE_SQL
+TYPE_DIM_CTE = _TYPE_DIM_SQL
+TITLE_CTE = (
+    "title AS (SELECT " + sql_id("b.tconst") + " AS title_id, t.type_id, b.primaryTitle AS primary_title, "
+    + sql_digits("b.startYear") + " AS start_year FROM staged_title_basics b LEFT JOIN type_dim t "
+    "ON b.titleType = t.type_name WHERE " + sql_id("b.tconst") + " IS NOT NULL)"
+)
