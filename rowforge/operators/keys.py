@@ -66,6 +66,41 @@ def number_rows(df: DataFrame, order: Sequence, id_col: str) -> DataFrame:
     return remember_rows(numbered, total)
 
 
+def number_rows_within(df: DataFrame, groups: Sequence[str], order: Sequence, id_col: str) -> DataFrame:
+    """Add ``id_col`` = 1..n within each group, following ``order``.
+
+    Same plan as ``number_rows`` with the groups leading the range order, so a
+    group may span several partitions and one huge group never lands in one
+    task. Per (partition, group) the first position and row count are taken;
+    a window over that small table (one row per group and partition it spans)
+    gives each piece its offset within the group, joined back by key."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    cols = [F.col(g).asc_nulls_first() for g in groups] + _sort_cols(order)
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    tagged = ranged.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mono"),
+    ).withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    pieces = tagged.groupBy("_part", *groups).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        "_part", *groups,
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_base"),
+    ).checkpoint(eager=True)
+    n_pieces = offsets.count()
+    side = F.broadcast(offsets) if n_pieces <= BROADCAST_ROWS else offsets
+    keys = ["_part", *groups]
+    out = tagged.join(side, [tagged[k].eqNullSafe(side[k]) for k in keys]).select(
+        (F.col("_base") + F.col("_pos") + 1).cast("long").alias(id_col),
+        *[tagged[c] for c in df.columns],
+    )
+    return out
+
+
 BROADCAST_ROWS = 2_000_000  # largest dimension (in rows) shipped whole to every task
 
 
