@@ -346,31 +346,39 @@ def load_summary(typed: DataFrame, types: DataFrame, records: DataFrame) -> Data
     )
 
 
-def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     load_date: str | None = None) -> DataFrame:
-    """Load every file into a typed table and an error table named after it,
-    under ``out_dir`` (a fresh work folder by default), and report per file.
+def load_files(lines: DataFrame, out_dir: str, load_date: str) -> DataFrame:
+    """Load the files whose lines are given: one typed table and one error
+    table per file under ``out_dir``, named after the file. Returns the per-file
+    summary, read back from what was written.
 
     The typed records are written once, partitioned by file, and each file's
     two tables are projections of its partition, so each file costs one small
     job whatever the number of files."""
-    out_dir = out_dir or work_dir(spark, "price-files")
-    load_date = load_date or dt.date.today().isoformat()
-    loader = Loader(_lines(spark, data_dir))
+    spark = lines.sparkSession
+    loader = Loader(lines)
     work = os.path.join(out_dir, "_typed_records")
     loader.typed().select("file_name", "source_row_id", "cells", "error_message").write.mode(
         "overwrite").partitionBy("file_name").parquet(work)
     typed = spark.read.parquet(work)
-    files = [r["file_name"] for r in loader.dialects.select("file_name").collect()]
-    names = {r["file_name"]: r["t"] for r in loader.dialects.select("file_name", table_name("file_name").alias("t")).collect()}
+    names = {r["file_name"]: r["t"] for r in loader.dialects.select(
+        "file_name", table_name("file_name").alias("t")).collect()}
     tables = {}
-    for f in files:
-        tables[os.path.join(out_dir, names[f])] = typed_table(typed, loader.types, f, load_date)
-        tables[os.path.join(out_dir, names[f] + "_ERROR")] = error_table(typed, loader.types, f, load_date)
+    for f, t in names.items():
+        tables[os.path.join(out_dir, t)] = typed_table(typed, loader.types, f, load_date)
+        tables[os.path.join(out_dir, t + "_ERROR")] = error_table(typed, loader.types, f, load_date)
     write_tables(tables)
     return load_summary(typed, loader.types, typed.select("file_name"))
 
 
+def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     load_date: str | None = None) -> DataFrame:
+    """Load every file of ``csv_lines`` into a typed table and an error table
+    under ``out_dir`` (a fresh work folder by default) and report per file."""
+    out_dir = out_dir or work_dir(spark, "price-files")
+    load_date = load_date or dt.date.today().isoformat()
+    return load_files(_lines(spark, data_dir), out_dir, load_date)
+
+
 # --- reference SQL (DuckDB over the raw tables) ------------------------------------
 
 _SQL_LINES = "lines AS (SELECT DISTINCT file_name, line_no, line FROM csv_lines)"

@@ -1,0 +1,22 @@
+"""A change log of micro-batches: one folder per batch id, replaced on replay."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as folder ``batch_id=<id>`` (overwrite)."""
+    df.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+
+
+def read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
+    """All logged rows (empty with ``schema`` before the first batch)."""
+    try:
+        return spark.read.schema(schema).parquet(log_dir).drop("batch_id")
+    except Exception as e:  # a log folder that no batch has created yet
+        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
