@@ -115,6 +115,12 @@ def known_rows(df: DataFrame) -> int | None:
     return getattr(df, "_rowforge_rows", None)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Hint a broadcast only for a DataFrame whose exact size is known to be
+    within ``BROADCAST_ROWS``; otherwise leave the join strategy to Spark."""
+    return F.broadcast(df) if small_enough_to_broadcast(df) else df
+
+
 def small_enough_to_broadcast(df: DataFrame) -> bool:
     """True when the DataFrame's exact size is known and within BROADCAST_ROWS."""
     n = known_rows(df)

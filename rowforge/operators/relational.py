@@ -65,3 +65,10 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
 def dedupe_keep_min(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Collapse rows with equal ``keys``, keeping the smallest ``col``."""
     return df.groupBy(*keys).agg(F.min(col).alias(col))
+
+
+def sort_rows(df: DataFrame, order: Sequence, within_partitions: bool = True) -> DataFrame:
+    """Order rows before a write. By default each output partition is sorted
+    (clustering files for min/max pruning) without a global sort's shuffle."""
+    cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    return df.sortWithinPartitions(*cols) if within_partitions else df.orderBy(*cols)

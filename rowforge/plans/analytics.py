@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowforge.operators.keys import broadcast_if_small
 from rowforge.plans import credits, facts, people, titles
-from rowforge.sources.dumps import staged
+from rowforge.plans.people import PERSON_PROFESSION_CTE, PROFESSION_DIM_CTE, TRIPLES_CTE
+from rowforge.sources.dumps import STAGED_SQL, sql_id, staged
 
 
 def _genres(spark, data_dir):
@@ -83,7 +85,7 @@ def titles_per_decade_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     title = titles.build_title(basics, types)
     decade = (F.col("start_year") - F.pmod(F.col("start_year"), F.lit(10))).alias("decade")
     counts = title.groupBy(decade, "type_id").agg(F.count(F.lit(1)).alias("titles"))
-    return counts.join(F.broadcast(types), "type_id", "left").groupBy("decade", "type_name").agg(
+    return counts.join(broadcast_if_small(types), "type_id", "left").groupBy("decade", "type_name").agg(
         F.sum("titles").cast("long").alias("titles")
     )
 
@@ -126,7 +128,7 @@ def person_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = credit.groupBy("person_id", "category_id").agg(
         F.countDistinct("title_id").alias("titles"), F.count(F.lit(1)).alias("credits")
     )
-    return counts.join(F.broadcast(category), "category_id").select(
+    return counts.join(broadcast_if_small(category), "category_id").select(
         "person_id", "category_name", "titles", "credits"
     )
 
@@ -155,6 +157,7 @@ def _crew(spark, data_dir):
 def director_writer_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles on which one person both directs and writes."""
     _, profession, crew = _crew(spark, data_dir)
+    # Names are unique in the dimension, so the two roles are at most two rows.
     roles = F.broadcast(profession.filter(F.col("profession_name").isin("director", "writer")))
     named = crew.join(roles, "profession_id")
     return named.groupBy("title_id", "person_id").agg(
@@ -185,6 +188,7 @@ def crew_profession_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = crew.join(listed, ["person_id", "profession_id"], "left_anti")
     per_role = gaps.groupBy("person_id", "profession_id").agg(F.countDistinct("title_id").alias("titles"))
     return (
+        # At most two rows: profession names are unique in the dimension.
         per_role.join(F.broadcast(profession.filter(F.col("profession_name").isin("director", "writer"))),
                       "profession_id")
         .join(persons, "person_id", "left")
@@ -217,7 +221,7 @@ def duplicate_title_names(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = keyed.groupBy("type_id", "start_year", "match_key").agg(
         F.count(F.lit(1)).alias("titles"), F.array_sort(F.collect_list("title_id")).alias("title_ids")
     ).filter(F.col("titles") >= 2)
-    return groups.join(F.broadcast(types), "type_id", "left").select(
+    return groups.join(broadcast_if_small(types), "type_id", "left").select(
         "type_name", "start_year", "match_key", "titles", "title_ids"
     )
 
@@ -238,8 +242,6 @@ def job_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB over the raw tables) ------------------------------------
 
-from rowforge.plans.people import PERSON_PROFESSION_CTE, PROFESSION_DIM_CTE, TRIPLES_CTE  # noqa: E402
-from rowforge.sources.dumps import STAGED_SQL, sql_id  # noqa: E402
 
 
 def _with(*parts: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowforge.operators.graph import bfs_distances, min_label_components
 from rowforge.plans import credits
-from rowforge.sources.dumps import staged
+from rowforge.sources.dumps import STAGED_SQL, staged
 
 
 def person_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,6 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB over the raw tables) ------------------------------------
 
-from rowforge.sources.dumps import STAGED_SQL  # noqa: E402
 
 _PT = (
     "WITH " + STAGED_SQL["title_principals"] + ", " + credits.CATEGORY_DIM_CTE + ", " + credits.JOB_DIM_CTE

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.functions.columns import MISSING, digits_to_long, is_present, prefixed_id
-from rowforge.operators.relational import lookup_key, union_all
+from rowforge.operators.relational import union_all
 from rowforge.operators.reshape import split_list
 from rowforge.plans.people import build_profession_dim
 from rowforge.sources.dumps import STAGED_SQL, sql_digits, sql_id, staged

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.functions.columns import MISSING, digits_to_long, is_present, prefixed_id
+from rowforge.functions.columns import digits_to_long, is_present, prefixed_id
 from rowforge.operators.keys import dimension_by_frequency
 from rowforge.operators.relational import lookup_key
 from rowforge.operators.reshape import ranked_items

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.functions import cells as C
@@ -370,6 +370,15 @@ def load_files(lines: DataFrame, out_dir: str, load_date: str) -> DataFrame:
     return load_summary(typed, loader.types, typed.select("file_name"))
 
 
+def load_paths(spark: SparkSession, paths, out_dir: str, load_date: str | None = None) -> DataFrame:
+    """Load delimited files from storage (a path, glob or list) into their
+    typed and error tables under ``out_dir``."""
+    from rowforge.sources.text_lines import read_file_lines
+
+    load_date = load_date or dt.date.today().isoformat()
+    return load_files(read_file_lines(spark, paths), out_dir, load_date)
+
+
 def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      load_date: str | None = None) -> DataFrame:
     """Load every file of ``csv_lines`` into a typed table and an error table

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowforge.functions.columns import digits_to_long, prefixed_id
 from rowforge.plans.facts import to_double
-from rowforge.sources.dumps import read_table, staged
+from rowforge.sources.dumps import STAGED_SQL, read_table, sql_digits, sql_id, staged
 
 CURRENT_COLUMNS = ("title_id", "average_rating", "number_of_votes", "as_of")
 
@@ -128,7 +128,6 @@ def rating_vote_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB over the raw tables) ------------------------------------
 
-from rowforge.sources.dumps import STAGED_SQL, sql_digits, sql_id  # noqa: E402
 
 _NUM = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _DELIVERIES = (

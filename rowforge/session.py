@@ -25,6 +25,9 @@ def local_session(cores: int = 8, app: str = "rowforge") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Whole web pages travel through the Python page reader; smaller Arrow
+        # batches bound a worker's memory whatever the page size.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")

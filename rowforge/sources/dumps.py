@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,7 +109,7 @@ def scan_tsv_gz(spark: SparkSession, paths, name: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )
-    return df.repartition()
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _reason(spec: DumpSpec, repeated_key) -> F.Column:
@@ -125,10 +126,12 @@ def _reason(spec: DumpSpec, repeated_key) -> F.Column:
     )
 
 
-def classify_dump(raw: DataFrame, spec: DumpSpec) -> DataFrame:
+def classify_dump(raw: DataFrame, spec: DumpSpec, distinct_rows: DataFrame | None = None) -> DataFrame:
     """Distinct rows of a dump with a ``_reason`` column: null when staged,
-    else the first rule the row breaks."""
-    distinct_rows = raw.select(*spec.columns).distinct()
+    else the first rule the row breaks. ``distinct_rows`` may pass in the
+    distinct rows already computed (for example cached) to avoid a second pass."""
+    if distinct_rows is None:
+        distinct_rows = raw.select(*spec.columns).distinct()
     repeated = (
         distinct_rows.filter(
             F.expr(" and ".join(f"`{k}` is not null" for k in spec.key))
@@ -149,9 +152,27 @@ def stage_dump(raw: DataFrame, spec: DumpSpec) -> DataFrame:
     return classify_dump(raw, spec).filter(F.col("_reason").isNull()).drop("_reason")
 
 
+def classified(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Distinct rows of one dump with their staging verdict (``_reason``),
+    materialized once in the checkpoint folder.
+
+    The distinct rows are computed once and kept while repeated keys are
+    found, so classification is one pass over the dump; checkpointing cuts the
+    lineage that every staged table and report built on it would otherwise
+    recompute."""
+    from rowforge.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    distinct_rows = read_dump(spark, data_dir, name).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return classify_dump(None, DUMPS[name], distinct_rows).checkpoint(eager=True)
+    finally:
+        distinct_rows.unpersist()
+
+
 def staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read and stage one dump."""
-    return stage_dump(read_dump(spark, data_dir, name), DUMPS[name])
+    """Read and stage one dump: its distinct rows that break no staging rule."""
+    return classified(spark, data_dir, name).filter(F.col("_reason").isNull()).drop("_reason")
 
 
 # --- Reference SQL (DuckDB) for the staging rules, used by tests as an oracle ---
