@@ -34,16 +34,22 @@ def _sort_cols(order: Sequence) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
-def number_rows(df: DataFrame, order: Sequence, id_col: str) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence, id_col: str, distinct: bool = False) -> DataFrame:
     """Add ``id_col`` = 1..n following ``order`` (names or sort Columns).
 
     The order should be total (unique); ties get distinct ids in an unspecified
-    but fixed order. The id column comes first in the output.
+    but fixed order. The id column comes first in the output. With
+    ``distinct`` repeated rows are dropped first; when the order covers every
+    column, the range partitioning already brings copies together, so this
+    costs no shuffle of its own.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = _sort_cols(order)
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    ranged = df.repartitionByRange(*cols)
+    if distinct:
+        ranged = ranged.distinct()
+    ranged = ranged.sortWithinPartitions(*cols).checkpoint(eager=True)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

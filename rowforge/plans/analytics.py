@@ -254,8 +254,8 @@ _TITLE = (titles.TYPE_DIM_CTE, titles.TITLE_CTE)
 _CREDIT = (_S["title_principals"], credits.CATEGORY_DIM_CTE, credits.JOB_DIM_CTE, credits.CREDIT_CTE)
 
 GENRE_RATING_SUMMARY_SQL = _with(*_GENRES, _S["title_ratings"], facts.RATING_CTE) + (
-    " SELECT d.genre_name, count(DISTINCT r.title_id) AS rated_titles, coalesce(sum(r.number_of_votes), 0) "
-    "AS total_votes, avg(r.average_rating) AS mean_rating, sum(r.average_rating * r.number_of_votes) / "
+    " SELECT d.genre_name, count(DISTINCT r.title_id) AS rated_titles, CAST(coalesce(sum(r.number_of_votes), 0) "
+    "AS BIGINT) AS total_votes, avg(r.average_rating) AS mean_rating, sum(r.average_rating * r.number_of_votes) / "
     "nullif(sum(r.number_of_votes), 0) AS weighted_rating FROM genre_dim d LEFT JOIN bridge b "
     "ON d.genre_id = b.genre_id LEFT JOIN rating r ON r.title_id = b.title_id GROUP BY d.genre_name"
 )
@@ -283,7 +283,7 @@ SERIES_EPISODE_SUMMARY_SQL = _with(_S["title_basics"], _S["title_episode"], *_TI
 
 SERIES_SEASON_RATINGS_SQL = _with(_S["title_episode"], _S["title_ratings"], facts.EPISODE_CTE, facts.RATING_CTE) + (
     " SELECT e.title_id AS series_id, e.season_number, count(*) AS rated_episodes, avg(r.average_rating) "
-    "AS mean_rating, sum(r.number_of_votes) AS total_votes FROM episode e JOIN rating r "
+    "AS mean_rating, CAST(sum(r.number_of_votes) AS BIGINT) AS total_votes FROM episode e JOIN rating r "
     "ON e.title_episode_id = r.title_id GROUP BY 1, 2"
 )
 
@@ -326,6 +326,6 @@ CREW_PROFESSION_GAPS_SQL = _with(*_CREW, TRIPLES_CTE, PROFESSION_DIM_CTE, PERSON
 JOB_SPELLING_VARIANTS_SQL = _with(_S["title_principals"]) + (
     ", jobs AS (SELECT job AS name, count(*) AS credits FROM staged_title_principals WHERE job IS NOT NULL "
     "AND job <> '\\N' GROUP BY job) SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS folded, "
-    "CAST(count(*) AS INTEGER) AS variants, list_sort(list(name)) AS names, sum(credits) AS credits "
+    "CAST(count(*) AS INTEGER) AS variants, list_sort(list(name)) AS names, CAST(sum(credits) AS BIGINT) AS credits "
     "FROM jobs GROUP BY 1 HAVING count(*) >= 2"
 )

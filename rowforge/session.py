@@ -29,6 +29,8 @@ def local_session(cores: int = 8, app: str = "rowforge") -> SparkSession:
         # batches bound a worker's memory whatever the page size.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.ui.enabled", "false")
+        # Let Spark remove checkpoint files of data no longer referenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )

@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,22 +125,25 @@ def _reason(spec: DumpSpec, repeated_key) -> F.Column:
     )
 
 
-def classify_dump(raw: DataFrame, spec: DumpSpec, distinct_rows: DataFrame | None = None) -> DataFrame:
+def classify_dump(raw: DataFrame, spec: DumpSpec) -> DataFrame:
     """Distinct rows of a dump with a ``_reason`` column: null when staged,
-    else the first rule the row breaks. ``distinct_rows`` may pass in the
-    distinct rows already computed (for example cached) to avoid a second pass."""
-    if distinct_rows is None:
-        distinct_rows = raw.select(*spec.columns).distinct()
+    else the first rule the row breaks.
+
+    Both branches - the rows and their key counts - read the same distinct
+    rows, so Spark computes the distinct once and reuses its shuffle. Keys
+    with a null part are counted like any other; such rows report
+    ``null_key`` first whatever their count."""
+    distinct_rows = raw.select(*spec.columns).distinct()
     repeated = (
-        distinct_rows.filter(
-            F.expr(" and ".join(f"`{k}` is not null" for k in spec.key))
-        )
-        .groupBy(*spec.key)
+        distinct_rows.groupBy(*spec.key)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .filter(F.col("_copies") > 1)
-        .select(*spec.key, F.lit(True).alias("_repeated"))
+        .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(spec.key)], F.lit(True).alias("_repeated"))
     )
-    joined = distinct_rows.join(repeated, list(spec.key), "left")
+    # Null-safe equality keeps the optimizer from adding a not-null filter to
+    # one branch only, which would stop the two branches sharing the distinct.
+    on = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(spec.key)]
+    joined = distinct_rows.join(repeated, on, "left")
     return joined.select(
         *spec.columns, _reason(spec, F.coalesce(F.col("_repeated"), F.lit(False))).alias("_reason")
     )
@@ -154,20 +156,12 @@ def stage_dump(raw: DataFrame, spec: DumpSpec) -> DataFrame:
 
 def classified(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Distinct rows of one dump with their staging verdict (``_reason``),
-    materialized once in the checkpoint folder.
-
-    The distinct rows are computed once and kept while repeated keys are
-    found, so classification is one pass over the dump; checkpointing cuts the
-    lineage that every staged table and report built on it would otherwise
-    recompute."""
+    materialized once in the checkpoint folder, which cuts the lineage that
+    every staged table and report built on it would otherwise recompute."""
     from rowforge.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    distinct_rows = read_dump(spark, data_dir, name).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return classify_dump(None, DUMPS[name], distinct_rows).checkpoint(eager=True)
-    finally:
-        distinct_rows.unpersist()
+    return classify_dump(read_dump(spark, data_dir, name), DUMPS[name]).checkpoint(eager=True)
 
 
 def staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
