@@ -307,6 +307,25 @@ def approx_csv_column_cardinality(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
+def date_disorder(records: DataFrame) -> DataFrame:
+    """Records whose first cell (an ISO date) is earlier than the previous
+    record's: (file_name, source_row_id, date, previous_date).
+
+    The previous record is found by joining each record to the one numbered
+    one less in the same file, so no file is read in one task."""
+    cur = records.select("file_name", "source_row_id", F.get(F.col("cells"), 0).alias("date"))
+    prev = cur.select("file_name", (F.col("source_row_id") + 1).alias("source_row_id"),
+                      F.col("date").alias("previous_date"))
+    return cur.join(prev, ["file_name", "source_row_id"]).filter(
+        F.col("date").isNotNull() & F.col("previous_date").isNotNull() & (F.col("date") < F.col("previous_date"))
+    )
+
+
+def price_file_date_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each price file dated before the record above them."""
+    return date_disorder(csv_records(spark, data_dir))
+
+
 def typed_table(typed: DataFrame, types: DataFrame, file_name: str, load_date: str) -> DataFrame:
     """One file's loaded records as a wide typed table: Source_Row_ID,
     Date_Loaded, then one column per position with its voted type."""
@@ -521,3 +540,8 @@ FROM (SELECT file_name, string_agg(column_name || ' ' || column_type, ', ' ORDER
 LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE loads) AS rows_loaded,
                   count(*) FILTER (WHERE NOT loads) AS rows_rejected FROM verdict GROUP BY file_name) c
 USING (file_name)"""
+
+PRICE_FILE_DATE_DISORDER_SQL = _WITH + """
+SELECT c.file_name, c.source_row_id, c.cells[1] AS date, p.cells[1] AS previous_date
+FROM records c JOIN records p ON p.file_name = c.file_name AND p.source_row_id = c.source_row_id - 1
+WHERE c.cells[1] < p.cells[1]"""

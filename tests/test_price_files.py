@@ -17,6 +17,7 @@ CASES = [
     ("csv_column_types", P.csv_column_types, P.CSV_COLUMN_TYPES_SQL),
     ("csv_loaded_cells", P.csv_loaded_cells, P.CSV_LOADED_CELLS_SQL),
     ("load_price_files", P.load_price_files, P.LOAD_PRICE_FILES_SQL),
+    ("price_file_date_disorder", P.price_file_date_disorder, P.PRICE_FILE_DATE_DISORDER_SQL),
 ]
 
 
