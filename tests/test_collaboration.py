@@ -1,5 +1,9 @@
 from collections import defaultdict, deque
 
+import pytest
+
+import pytest
+
 from _compare import assert_same_rows
 from conftest import duck_for
 
@@ -18,8 +22,10 @@ def _adjacency(pairs):
     return adj
 
 
-def test_pairs_match_reference_sql(spark, odd):
-    assert_same_rows(G.frequent_collaborator_pairs(spark, odd),
+@pytest.mark.parametrize("heavy_cast", [G.HEAVY_CAST, 3, 1])
+def test_pairs_match_reference_sql(spark, odd, heavy_cast):
+    # A small heavy_cast sends most or all titles through the signature path.
+    assert_same_rows(G.frequent_collaborator_pairs(spark, odd, heavy_cast=heavy_cast),
                      duck_for(odd).execute(G.FREQUENT_COLLABORATOR_PAIRS_SQL).fetchall())
 
 
@@ -65,5 +71,6 @@ def test_made_up_graph(spark):
     assert bfs_distances(pt, "person_id", "title_id", 99).count() == 0
     c = {r.person_id: r.component_id for r in min_label_components(pt, "person_id", "title_id").collect()}
     assert c == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 6}
-    pairs = {(r.person_a, r.person_b): r.shared_titles for r in G.collaborator_pairs(pt, 1).collect()}
-    assert pairs == {(1, 2): 1, (2, 3): 1, (3, 4): 1, (6, 7): 1}
+    for heavy_cast in (G.HEAVY_CAST, 1):
+        pairs = {(r.person_a, r.person_b): r.shared_titles for r in G.collaborator_pairs(pt, 1, heavy_cast).collect()}
+        assert pairs == {(1, 2): 1, (2, 3): 1, (3, 4): 1, (6, 7): 1}
