@@ -20,6 +20,7 @@ broadcast, and it is broadcast only behind an exact size check.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,6 @@ from rowforge.functions import cells as C
 from rowforge.operators.keys import BROADCAST_ROWS, number_rows_within
 from rowforge.session import work_dir
 from rowforge.sources.dumps import read_table
-from rowforge.sources.sinks import write_tables
 
 SNIFF_LINES = 10
 SAMPLE_STEP = 10
@@ -326,26 +326,33 @@ def price_file_date_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_disorder(csv_records(spark, data_dir))
 
 
-def typed_table(typed: DataFrame, types: DataFrame, file_name: str, load_date: str) -> DataFrame:
-    """One file's loaded records as a wide typed table: Source_Row_ID,
-    Date_Loaded, then one column per position with its voted type."""
-    cols = types.filter(F.col("file_name") == file_name).orderBy("position").collect()
-    rows = typed.filter((F.col("file_name") == file_name) & F.col("error_message").isNull())
-    out = [F.col("source_row_id").alias("Source_Row_ID"), F.lit(load_date).alias("Date_Loaded")]
+def file_specs(types: DataFrame) -> DataFrame:
+    """(file_name, spec): each file's columns as one JSON text, so files with
+    the same names and types share a spec."""
+    return types.groupBy("file_name").agg(
+        F.array_sort(F.collect_list(F.struct("position", "column_name", "column_type"))).alias("cols")
+    ).select("file_name", F.to_json("cols").alias("spec"))
+
+
+def typed_tables(typed: DataFrame, cols: list, load_date: str) -> DataFrame:
+    """Loaded records of files sharing one spec as wide typed rows:
+    table_name, Source_Row_ID, Date_Loaded, then one column per position."""
+    out = [table_name("file_name").alias("table_name"), F.col("source_row_id").alias("Source_Row_ID"),
+           F.lit(load_date).alias("Date_Loaded")]
     for c in cols:
         v = F.get(F.col("cells"), c["position"] - 1)
         typed_v = {"INTEGER": C.int_value(v), "REAL": C.real_value(v)}.get(c["column_type"], F.coalesce(v, F.lit("")))
         out.append(typed_v.alias(c["column_name"]))
-    return rows.select(*out)
+    return typed.filter(F.col("error_message").isNull()).select(*out)
 
 
-def error_table(typed: DataFrame, types: DataFrame, file_name: str, load_date: str) -> DataFrame:
-    """One file's rejected records: every column as text plus Error_Message."""
-    cols = types.filter(F.col("file_name") == file_name).orderBy("position").collect()
-    rows = typed.filter((F.col("file_name") == file_name) & F.col("error_message").isNotNull())
-    out = [F.col("source_row_id").alias("Source_Row_ID"), F.lit(load_date).alias("Date_Loaded")]
+def error_tables(typed: DataFrame, cols: list, load_date: str) -> DataFrame:
+    """Rejected records of files sharing one spec: every column as text plus
+    Error_Message, under table name + ``_ERROR``."""
+    out = [F.concat(table_name("file_name"), F.lit("_ERROR")).alias("table_name"),
+           F.col("source_row_id").alias("Source_Row_ID"), F.lit(load_date).alias("Date_Loaded")]
     out += [F.get(F.col("cells"), c["position"] - 1).alias(c["column_name"]) for c in cols]
-    return rows.select(*out, F.col("error_message").alias("Error_Message"))
+    return typed.filter(F.col("error_message").isNotNull()).select(*out, F.col("error_message").alias("Error_Message"))
 
 
 def load_summary(typed: DataFrame, types: DataFrame, records: DataFrame) -> DataFrame:
@@ -367,25 +374,30 @@ def load_summary(typed: DataFrame, types: DataFrame, records: DataFrame) -> Data
 
 def load_files(lines: DataFrame, out_dir: str, load_date: str) -> DataFrame:
     """Load the files whose lines are given: one typed table and one error
-    table per file under ``out_dir``, named after the file. Returns the per-file
-    summary, read back from what was written.
-
-    The typed records are written once, partitioned by file, and each file's
-    two tables are projections of its partition, so each file costs one small
-    job whatever the number of files."""
+    table per file, ``<out_dir>/tables/table_name=<NAME>`` and
+    ``.../table_name=<NAME>_ERROR``. Returns the per-file summary, read back
+    from what was written.
+
+    Files with the same column names and types are written by one job, as
+    partitions of one dataset, so the number of jobs follows the number of
+    distinct schemas, not of files; only those schemas reach the driver.
+    Partitions are overwritten dynamically, so a rerun replaces exactly the
+    tables of the files it loads."""
     spark = lines.sparkSession
     loader = Loader(lines)
+    specs = file_specs(loader.types).withColumn("spec_id", F.sha2("spec", 256)).checkpoint(eager=True)
     work = os.path.join(out_dir, "_typed_records")
-    loader.typed().select("file_name", "source_row_id", "cells", "error_message").write.mode(
-        "overwrite").partitionBy("file_name").parquet(work)
+    loader.typed().join(specs, "file_name").select(
+        "spec_id", "file_name", "source_row_id", "cells", "error_message"
+    ).write.mode("overwrite").partitionBy("spec_id").parquet(work)
     typed = spark.read.parquet(work)
-    names = {r["file_name"]: r["t"] for r in loader.dialects.select(
-        "file_name", table_name("file_name").alias("t")).collect()}
-    tables = {}
-    for f, t in names.items():
-        tables[os.path.join(out_dir, t)] = typed_table(typed, loader.types, f, load_date)
-        tables[os.path.join(out_dir, t + "_ERROR")] = error_table(typed, loader.types, f, load_date)
-    write_tables(tables)
+    tables = os.path.join(out_dir, "tables")
+    for r in specs.select("spec_id", "spec").distinct().collect():
+        cols = json.loads(r["spec"])
+        rows = typed.filter(F.col("spec_id") == r["spec_id"])
+        for part in (typed_tables(rows, cols, load_date), error_tables(rows, cols, load_date)):
+            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("table_name").parquet(tables))
     return load_summary(typed, loader.types, typed.select("file_name"))
 
 

@@ -136,3 +136,25 @@ def test_numbering_ignores_partitioning(spark, odd):
     lines = P._lines(spark, odd).repartition(5)
     after = P.split_records(lines, P.detect_dialects(lines)).collect()
     assert Counter(map(lambda r: (r.file_name, r.source_row_id, tuple(r.cells)), after)) == before
+
+
+def test_written_tables_per_file(spark, odd, tmp_path):
+    import os
+
+    out = str(tmp_path / "load")
+    summary = {r.table_name: r for r in P.load_price_files(spark, odd, out_dir=out, load_date="2026-02-01").collect()}
+    for name, s in summary.items():
+        typed = spark.read.parquet(os.path.join(out, "tables", f"table_name={name}"))
+        errors = spark.read.parquet(os.path.join(out, "tables", f"table_name={name}_ERROR"))
+        assert typed.count() == s.rows_loaded and errors.count() == s.rows_rejected
+        assert typed.columns[:2] == ["Source_Row_ID", "Date_Loaded"] and errors.columns[-1] == "Error_Message"
+        assert [f"{c} {t}" for c, t in zip(typed.columns[2:], [f.dataType.simpleString() for f in typed.schema.fields[2:]])]
+        ids = sorted(r[0] for r in typed.select("Source_Row_ID").union(errors.select("Source_Row_ID")).collect())
+        assert ids == list(range(1, s.rows_loaded + s.rows_rejected + 1))
+        assert typed.filter("Date_Loaded != '2026-02-01'").count() == 0
+    # A rerun replaces the tables with the same content.
+    again = {r.table_name: (r.rows_loaded, r.rows_rejected)
+             for r in P.load_price_files(spark, odd, out_dir=out, load_date="2026-02-01").collect()}
+    assert again == {k: (v.rows_loaded, v.rows_rejected) for k, v in summary.items()}
+    for name, s in summary.items():
+        assert spark.read.parquet(os.path.join(out, "tables", f"table_name={name}")).count() == s.rows_loaded
