@@ -12,10 +12,13 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
 
 
-def read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
-    """All logged rows (empty with ``schema`` before the first batch)."""
+def read_log(spark: SparkSession, log_dir: str, schema, keep_batch: bool = False) -> DataFrame:
+    """All logged rows (empty with ``schema`` before the first batch); with
+    ``keep_batch`` the ``batch_id`` column (which ``schema`` then includes)
+    is kept, so readers can skip batches by partition."""
     try:
-        return spark.read.schema(schema).parquet(log_dir).drop("batch_id")
+        rows = spark.read.schema(schema).parquet(log_dir)
+        return rows if keep_batch else rows.drop("batch_id")
     except Exception as e:  # a log folder that no batch has created yet
         if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
             raise

@@ -64,12 +64,55 @@ def start_ratings_upsert(deliveries: DataFrame, table_dir: str, checkpoint: str,
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str):
+    """(snapshot rows, last batch id they cover), or (None, -1) before any."""
+    path = os.path.join(table_dir, "snapshots")
+    try:
+        snaps = spark.read.parquet(path)
+    except Exception as e:  # no compaction has run yet
+        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            raise
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.filter(F.col("upto") == upto).drop("upto"), upto
+
+
+def _merged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Base (the newest snapshot, else the seed) with every later change merged."""
+    snapshot, upto = _latest_snapshot(spark, table_dir)
+    base = snapshot if snapshot is not None else spark.read.schema(CURRENT_SCHEMA).parquet(
+        os.path.join(table_dir, "base"))
+    changes = read_log(spark, os.path.join(table_dir, "changes"),
+                       T.StructType(CURRENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]),
+                       keep_batch=True)
+    later = changes.filter(F.col("batch_id") > upto).drop("batch_id")
+    return merge_current_ratings(base.select(*CURRENT_SCHEMA.fieldNames()),
+                                 later.withColumnRenamed("as_of", "dump_date"))
+
+
 def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-ratings table: base rows with every logged change merged."""
-    base = spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(table_dir, "base"))
-    changes = read_log(spark, os.path.join(table_dir, "changes"), CURRENT_SCHEMA)
-    merged = merge_current_ratings(base, changes.withColumnRenamed("as_of", "dump_date"))
-    return merged.select(*CURRENT_COLUMNS)
+    """The current-ratings table: the newest snapshot (or the seed) with every
+    later logged change merged."""
+    return _merged(spark, table_dir).select(*CURRENT_COLUMNS)
+
+
+def compact_current(spark: SparkSession, table_dir: str) -> int:
+    """Write the merged table as a snapshot covering every batch logged so far,
+    so readers skip those batches; returns the last batch id it covers.
+
+    Merging is idempotent, so a snapshot taken while batches arrive, or taken
+    twice, never changes what readers see."""
+    changes = read_log(spark, os.path.join(table_dir, "changes"),
+                       T.StructType(CURRENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]),
+                       keep_batch=True)
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    # Batches logged after ``upto`` may be folded in too; readers merge them
+    # again, which changes nothing.
+    _merged(spark, table_dir).write.mode("overwrite").parquet(
+        os.path.join(table_dir, "snapshots", f"upto={upto}"))
+    return upto
 
 
 # --- daily summary -------------------------------------------------------------------
