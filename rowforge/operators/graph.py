@@ -60,3 +60,33 @@ def min_label_components(members: DataFrame, member: str, group: str) -> DataFra
         if not changed:
             break
     return labels.select(F.col("m").alias(member), F.col("label").alias("component_id"))
+
+
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of an undirected edge list, ``component``
+    being the smallest node connected with it.
+
+    Large-star and small-star rounds: every node's neighbours are re-linked to the
+    smallest of them, which halves distances, so the rounds grow with the logarithm
+    of a component's width. Each is an aggregation and a join on the node, both of
+    which spread a node with very many neighbours; the edges are checkpointed every
+    round. Edges with a null end are ignored."""
+    checkpoint_dir(edges.sparkSession)
+    links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
+        f"{a} is not null and {b} is not null"
+    ).distinct().checkpoint()
+    before = None
+    while True:
+        # Large star: a node's larger neighbours move to the smallest around it.
+        both = links.union(links.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        links = both.where("v >= u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        links = links.checkpoint()
+        # Small star: a node and its smaller neighbours move to the smallest of these.
+        lowest = links.groupBy("u").agg(F.min("v").alias("m"))
+        moved = links.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        links = moved.distinct().checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = now
