@@ -5,8 +5,13 @@ parameters. Each function takes a session and the folder holding the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowforge.llm.benchmark_overlap import benchmark_overlap
+from rowforge.llm.language_id import identify_language, language_profiles
 from rowforge.llm.near_duplicates import near_duplicates
+from rowforge.llm.secret_scan import find_secrets
+from rowforge.llm.source_mix import mix_sources
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +21,53 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 80 % of their two-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=2)
+
+
+def _fold(id_col: str, folds: int):
+    """The part of the data a row belongs to, by a checksum of its id."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out of
+    the examples, so the result shows how well the profiles do on new text."""
+    docs = _table(spark, folder, "documents")
+    profiles = language_profiles(docs.where(_fold("doc_id", 4) != 2))
+    held_out = docs.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "text")
+    return identify_language(held_out.select(F.struct("doc_id", "held_out").alias("row"), "text"), profiles, "row").select(
+        "row.*", "lang_pred", "score"
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the secrets of every document and list where they stand."""
+    found = find_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans):
+        text = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(text, ",")
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items of which documents hold ten consecutive words."""
+    found = benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose how often each document is taken so that sources meet their targets."""
+    return mix_sources(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies"
+    )
