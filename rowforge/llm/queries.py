@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from rowforge.llm.benchmark_overlap import benchmark_overlap
 from rowforge.llm.language_id import identify_language, language_profiles
 from rowforge.llm.near_duplicates import near_duplicates
+from rowforge.llm.nearest_vectors import nearest_vectors
 from rowforge.llm.secret_scan import find_secrets
+from rowforge.llm.site_boilerplate import drop_boilerplate
 from rowforge.llm.source_mix import mix_sources
+from rowforge.llm.toxicity import fit_toxicity, score_toxicity
+from rowforge.llm.warc import archive_pages
+from rowforge.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +76,42 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies"
     )
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Take out lines that stand on more than one in a hundred pages of a source."""
+    return drop_boilerplate(_table(spark, folder, "documents"), dropped_col="n_dropped")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; labels of a fifth of the documents are held
+    out of the examples, so the result shows how well the scores do on new text."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    index = fit_toxicity(docs, labels.where(_fold("doc_id", 5) != 0))
+    rows = docs.select(F.struct("doc_id", (_fold("doc_id", 5) == 0).alias("held_out")).alias("row"), "text")
+    return score_toxicity(rows, index, "row").select(
+        "row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, equal ones as revisits, and list the records
+    by reading the archives' headers."""
+    path = work_dir(spark, "warc")
+    archive_pages(_table(spark, folder, "pages"), path)
+    columns = "record_id string, record_type string, refers_to string, payload_digest string, payload_length long"
+    records = spark.read.format("warc").schema(columns).load(path).where(F.col("record_type").isin("response", "revisit"))
+
+    def page(urn: str):
+        return F.regexp_extract(urn, r"(-?\d+)$", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"),
+    )
