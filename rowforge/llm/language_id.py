@@ -95,7 +95,8 @@ def language_profiles(examples: DataFrame, text_col: str = "text", lang_col: str
                 for lang, row in zip(langs[at : at + len(rows)], rows):
                     sums[lang] = sums.get(lang, 0) + row
                 at += len(rows)
-        yield pd.DataFrame({"lang": list(sums), "profile": [v.astype(np.int64) for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "profile": [v.astype(np.int64) for v in sums.values()]})
 
     rows = (
         examples.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))

@@ -11,6 +11,7 @@ from rowforge.llm.benchmark_overlap import benchmark_overlap
 from rowforge.llm.language_id import identify_language, language_profiles
 from rowforge.llm.near_duplicates import near_duplicates
 from rowforge.llm.nearest_vectors import nearest_vectors
+from rowforge.llm.repeated_passages import repeated_passages
 from rowforge.llm.secret_scan import find_secrets
 from rowforge.llm.site_boilerplate import drop_boilerplate
 from rowforge.llm.source_mix import mix_sources
@@ -33,6 +34,11 @@ def _fold(id_col: str, folds: int):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def documents_with_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of 50 words and more that stand in several documents."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language; a quarter of the documents is held out of
     the examples, so the result shows how well the profiles do on new text."""
