@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowforge.llm.words import grouped, mixed, spaced_words, word_hashes
-from rowforge.session import checkpoint_dir
+from rowforge.session import checkpoint_dir, work_dir
 
 LEAST_WORDS = 50
 SPACING = 25
@@ -104,7 +104,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     checkpoint_dir(docs.sparkSession)
     spacing = least_words // 2
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).dropna()
-    suffixes = texts.select("id", F.explode(_suffix_keys(least_words)("text")).alias("s")).select("id", "s.*").checkpoint()
+    # Stored by column, as ids and positions pack well; a checkpoint keeps whole rows.
+    folder = work_dir(docs.sparkSession, "suffixes")
+    texts.select("id", F.explode(_suffix_keys(least_words)("text")).alias("s")).select("id", "s.*").write.parquet(folder)
+    suffixes = docs.sparkSession.read.parquet(folder)
     repeated = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = suffixes.join(repeated, "key").groupBy("id").agg(F.collect_set(F.struct("at", "key")).alias("wanted"))
 
