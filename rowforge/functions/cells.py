@@ -26,16 +26,18 @@ LOOSE_REAL_PATTERN = (
 
 
 def _cell_pattern(delim: str) -> str:
-    d = "\\t" if delim == "\t" else delim
-    return f'(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)'
+    """One cell with the delimiter in front of it: a quoted one that ends at the next
+    delimiter, else everything up to there. Possessive, so long cells cost no stack."""
+    d = "\\t" if delim == "\t" else "\\" + delim
+    return f'{d}("(?:[^"]++|"")*+"(?={d}|\\z)|[^{d}]*+)'
 
 
 def split_csv(line, delim) -> Column:
     """Split a line into cells by CSV rules: a cell wholly inside ``"`` keeps
     delimiters and ``""`` in it is one quote; enclosing quotes are removed.
     ``delim`` is a Column holding one of ``DELIMITERS``."""
-    line = as_col(line)
     delim = as_col(delim)
+    line = F.concat(delim, as_col(line))  # every cell follows a delimiter, the first too
     raw = F.when(delim == DELIMITERS[0], F.regexp_extract_all(line, F.lit(_cell_pattern(DELIMITERS[0])), 1))
     for d in DELIMITERS[1:]:
         raw = raw.when(delim == d, F.regexp_extract_all(line, F.lit(_cell_pattern(d)), 1))

@@ -30,6 +30,10 @@ def build_principal_job_dim(principals: DataFrame) -> DataFrame:
     return dimension_by_frequency(jobs, "job_name", "job_id")
 
 
+_STRING = r'"(?:[^"\\]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+STRING_ARRAY = rf"^\s*+\[\s*+(?:{_STRING}\s*+(?:,\s*+{_STRING}\s*+)*+)?\]\s*+\z"
+
+
 def character_names(col, compat: bool = False):
     """The character list of a credit as an array of names.
 
@@ -41,7 +45,7 @@ def character_names(col, compat: bool = False):
     c = F.col(col)
     if not compat:
         return F.filter(
-            F.from_json(c, "array<string>", {"mode": "PERMISSIVE"}),
+            F.from_json(F.when(c.rlike(STRING_ARRAY), c), "array<string>", {"mode": "PERMISSIVE"}),
             lambda x: x.isNotNull() & (F.length(x) > 0),
         )
     text = F.replace(F.replace(F.replace(c, F.lit('","'), F.lit("|")), F.lit('["'), F.lit("")),

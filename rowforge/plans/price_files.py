@@ -152,8 +152,10 @@ def vote_types(histogram: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def column_types(records: DataFrame, dialects: DataFrame, names: DataFrame, compat: bool = False) -> DataFrame:
-    sample = sample_records(records)
+def column_types(records: DataFrame, dialects: DataFrame, names: DataFrame, compat: bool = False,
+                 step: int = SAMPLE_STEP, first: int = SAMPLE_FIRST) -> DataFrame:
+    """Each column's type, voted by a systematic sample of the records."""
+    sample = sample_records(records, step, first)
     return vote_types(type_histogram(cell_types(sample, dialects, names, compat)), names)
 
 
@@ -206,7 +208,7 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
 
 
 def table_name(file_name) -> F.Column:
-    """``spy-monthly.csv`` -> ``SPY_MONTHLY``."""
+    """``gold-daily.csv`` -> ``GOLD_DAILY``."""
     base = F.regexp_replace(F.col(file_name) if isinstance(file_name, str) else file_name, r"\.csv$", "")
     return F.translate(F.upper(base), "- ", "__")
 
@@ -217,35 +219,36 @@ def table_name(file_name) -> F.Column:
 class Loader:
     """The loader's intermediate tables for one set of lines, built once."""
 
-    def __init__(self, lines: DataFrame, compat: bool = False):
+    def __init__(self, lines: DataFrame, compat: bool = False, step: int = SAMPLE_STEP, first: int = SAMPLE_FIRST):
         self.lines = lines.select("file_name", "line_no", "line")
         self.dialects = detect_dialects(self.lines).checkpoint(eager=True)
         self.names = header_names(self.lines, self.dialects).checkpoint(eager=True)
         self.records = split_records(self.lines, self.dialects)
-        self.types = column_types(self.records, self.dialects, self.names, compat).checkpoint(eager=True)
+        self.types = column_types(self.records, self.dialects, self.names, compat, step, first).checkpoint(eager=True)
 
     def typed(self) -> DataFrame:
         return typed_records(self.records, self.types)
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all price files."""
     return read_table(spark, data_dir, "csv_lines").select("file_name", "line_no", "line").distinct()
 
 
 def csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's delimiter, header flag and width."""
-    return detect_dialects(_lines(spark, data_dir))
+    return detect_dialects(price_file_lines(spark, data_dir))
 
 
 def csv_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column names."""
-    lines = _lines(spark, data_dir)
+    lines = price_file_lines(spark, data_dir)
     return header_names(lines, detect_dialects(lines))
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record split into cells, numbered in file order."""
-    lines = _lines(spark, data_dir)
+    lines = price_file_lines(spark, data_dir)
     return split_records(lines, detect_dialects(lines))
 
 
@@ -257,41 +260,41 @@ def csv_sample_records(spark: SparkSession, data_dir: str, step: int = SAMPLE_ST
 
 def csv_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell classified INTEGER, REAL or TEXT."""
-    lines = _lines(spark, data_dir)
+    lines = price_file_lines(spark, data_dir)
     d = detect_dialects(lines)
     return cell_types(split_records(lines, d), d, header_names(lines, d))
 
 
 def csv_type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled cell types counted per file and column."""
-    lines = _lines(spark, data_dir)
+    lines = price_file_lines(spark, data_dir)
     d = detect_dialects(lines)
     return type_histogram(cell_types(sample_records(split_records(lines, d)), d, header_names(lines, d)))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's voted type."""
-    return Loader(_lines(spark, data_dir)).types
+    return Loader(price_file_lines(spark, data_dir)).types
 
 
 def csv_column_types_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type voted the legacy way."""
-    return Loader(_lines(spark, data_dir), compat=True).types
+    return Loader(price_file_lines(spark, data_dir), compat=True).types
 
 
 def csv_loaded_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed cells of the records that fit their column types."""
-    return loaded_cells(Loader(_lines(spark, data_dir)).typed())
+    return loaded_cells(Loader(price_file_lines(spark, data_dir)).typed())
 
 
 def csv_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that do not fit, with the reason."""
-    return rejected_rows(Loader(_lines(spark, data_dir)).typed())
+    return rejected_rows(Loader(price_file_lines(spark, data_dir)).typed())
 
 
 def approx_csv_column_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-empty values per file and column position."""
-    lines = _lines(spark, data_dir)
+    lines = price_file_lines(spark, data_dir)
     d = detect_dialects(lines)
     names = header_names(lines, d)
     r = _with_width(split_records(lines, d), d)
@@ -334,15 +337,32 @@ def file_specs(types: DataFrame) -> DataFrame:
     ).select("file_name", F.to_json("cols").alias("spec"))
 
 
+RESERVED_COLUMNS = ("table_name", "Source_Row_ID", "Date_Loaded", "Error_Message")
+
+
+def stored_names(cols: list) -> list[str]:
+    """The names under which a file's columns are stored: a name that is taken, by an
+    earlier column or by the loader, gets the next free number (``Open``, ``Open_2``)."""
+    taken, out = {c.lower() for c in RESERVED_COLUMNS}, []
+    for c in cols:
+        name, n = c["column_name"] or "Column", 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{c['column_name'] or 'Column'}_{n}"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def typed_tables(typed: DataFrame, cols: list, load_date: str) -> DataFrame:
     """Loaded records of files sharing one spec as wide typed rows:
     table_name, Source_Row_ID, Date_Loaded, then one column per position."""
     out = [table_name("file_name").alias("table_name"), F.col("source_row_id").alias("Source_Row_ID"),
            F.lit(load_date).alias("Date_Loaded")]
-    for c in cols:
+    for c, name in zip(cols, stored_names(cols)):
         v = F.get(F.col("cells"), c["position"] - 1)
         typed_v = {"INTEGER": C.int_value(v), "REAL": C.real_value(v)}.get(c["column_type"], F.coalesce(v, F.lit("")))
-        out.append(typed_v.alias(c["column_name"]))
+        out.append(typed_v.alias(name))
     return typed.filter(F.col("error_message").isNull()).select(*out)
 
 
@@ -351,7 +371,7 @@ def error_tables(typed: DataFrame, cols: list, load_date: str) -> DataFrame:
     Error_Message, under table name + ``_ERROR``."""
     out = [F.concat(table_name("file_name"), F.lit("_ERROR")).alias("table_name"),
            F.col("source_row_id").alias("Source_Row_ID"), F.lit(load_date).alias("Date_Loaded")]
-    out += [F.get(F.col("cells"), c["position"] - 1).alias(c["column_name"]) for c in cols]
+    out += [F.get(F.col("cells"), c["position"] - 1).alias(name) for c, name in zip(cols, stored_names(cols))]
     return typed.filter(F.col("error_message").isNotNull()).select(*out, F.col("error_message").alias("Error_Message"))
 
 
@@ -372,7 +392,27 @@ def load_summary(typed: DataFrame, types: DataFrame, records: DataFrame) -> Data
     )
 
 
-def load_files(lines: DataFrame, out_dir: str, load_date: str) -> DataFrame:
+def _tables_without_rows(typed: DataFrame, tables: str) -> list[str]:
+    """Stored tables of the files being loaded that get no rows this time, such as the
+    error table of a file that has been corrected."""
+    spark = typed.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(path):
+        return []
+    stored = [f.getPath().getName().partition("=")[2] for f in system.listStatus(path) if f.isDirectory()]
+    stored = spark.createDataFrame([(name,) for name in stored if name], "name string")
+    loaded = typed.groupBy(table_name("file_name").alias("table")).agg(
+        F.count_if(F.col("error_message").isNull()).alias("good"), F.count_if(F.col("error_message").isNotNull()).alias("bad")
+    )
+    without = loaded.where("good = 0").select(F.col("table").alias("name")).union(
+        loaded.where("bad = 0").select(F.concat("table", F.lit("_ERROR")).alias("name"))
+    )
+    return [r["name"] for r in stored.join(without, "name", "left_semi").collect()]
+
+
+def load_files(lines: DataFrame, out_dir: str, load_date: str, step: int = SAMPLE_STEP,
+               first: int = SAMPLE_FIRST) -> DataFrame:
     """Load the files whose lines are given: one typed table and one error
     table per file, ``<out_dir>/tables/table_name=<NAME>`` and
     ``.../table_name=<NAME>_ERROR``. Returns the per-file summary, read back
@@ -384,7 +424,12 @@ def load_files(lines: DataFrame, out_dir: str, load_date: str) -> DataFrame:
     Partitions are overwritten dynamically, so a rerun replaces exactly the
     tables of the files it loads."""
     spark = lines.sparkSession
-    loader = Loader(lines)
+    shared = lines.select("file_name").distinct().groupBy(table_name("file_name").alias("name")).agg(
+        F.count("*").alias("n"), F.min("file_name").alias("a"), F.max("file_name").alias("b")
+    ).where("n > 1").first()
+    if shared:
+        raise ValueError(f"{shared['a']} and {shared['b']} would both become the table {shared['name']}")
+    loader = Loader(lines, step=step, first=first)
     specs = file_specs(loader.types).withColumn("spec_id", F.sha2("spec", 256)).checkpoint(eager=True)
     work = os.path.join(out_dir, "_typed_records")
     loader.typed().join(specs, "file_name").select(
@@ -392,12 +437,16 @@ def load_files(lines: DataFrame, out_dir: str, load_date: str) -> DataFrame:
     ).write.mode("overwrite").partitionBy("spec_id").parquet(work)
     typed = spark.read.parquet(work)
     tables = os.path.join(out_dir, "tables")
+    outdated = _tables_without_rows(typed, tables)
     for r in specs.select("spec_id", "spec").distinct().collect():
         cols = json.loads(r["spec"])
         rows = typed.filter(F.col("spec_id") == r["spec_id"])
         for part in (typed_tables(rows, cols, load_date), error_tables(rows, cols, load_date)):
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("table_name").parquet(tables))
+    for name in outdated:
+        folder = f"{tables}/table_name={name}"
+        spark.read.parquet(folder).limit(0).write.mode("overwrite").parquet(folder)
     return load_summary(typed, loader.types, typed.select("file_name"))
 
 
@@ -411,12 +460,12 @@ def load_paths(spark: SparkSession, paths, out_dir: str, load_date: str | None =
 
 
 def load_price_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     load_date: str | None = None) -> DataFrame:
+                     load_date: str | None = None, step: int = SAMPLE_STEP, first: int = SAMPLE_FIRST) -> DataFrame:
     """Load every file of ``csv_lines`` into a typed table and an error table
     under ``out_dir`` (a fresh work folder by default) and report per file."""
     out_dir = out_dir or work_dir(spark, "price-files")
     load_date = load_date or dt.date.today().isoformat()
-    return load_files(_lines(spark, data_dir), out_dir, load_date)
+    return load_files(price_file_lines(spark, data_dir), out_dir, load_date, step, first)
 
 
 # --- reference SQL (DuckDB over the raw tables) ------------------------------------
@@ -473,10 +522,10 @@ names AS (
 _SQL_RECORDS = """,
 records AS (
   SELECT l.file_name, row_number() OVER (PARTITION BY l.file_name ORDER BY l.line_no) AS source_row_id,
-         list_transform(regexp_extract_all(l.line, CASE d.delimiter
-               WHEN ',' THEN '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-               WHEN ';' THEN '(?:^|;)("(?:[^"]|"")*"|[^;]*)'
-               ELSE '(?:^|\\t)("(?:[^"]|"")*"|[^\\t]*)' END, 1),
+         list_transform(regexp_extract_all(d.delimiter || l.line, CASE d.delimiter
+               WHEN ',' THEN ',("(?:[^"]|"")*"|[^,]*)'
+               WHEN ';' THEN ';("(?:[^"]|"")*"|[^;]*)'
+               ELSE '\\t("(?:[^"]|"")*"|[^\\t]*)' END, 1),
            lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"')
                      THEN replace(substr(c, 2, length(c) - 2), '""', '"') ELSE c END) AS cells
   FROM lines l JOIN dialects d USING (file_name)

@@ -94,20 +94,17 @@ def read_dump(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scan_tsv_gz(spark: SparkSession, paths, name: str) -> DataFrame:
     """Read gzipped dump files as delivered: a header line, tabs, no quoting.
 
-    Columns bind by position to the dump's schema, all as strings. Quotes are
-    data (a title may start with ``"``), so quoting is switched off. Gzip is not
-    splittable, so the result is repartitioned to spread later stages.
+    Fields bind by position to the dump's schema, all as strings. Quotes, backslashes
+    and spaces are data, and an empty field is the empty string; so lines are read as
+    text and cut at the tabs. The first line of each file is no row. Missing fields at
+    a line's end are null. Gzip is not splittable, so the result is repartitioned to
+    spread later stages.
     """
     spec = DUMPS[name]
-    df = (
-        spark.read.schema(spec.schema)
-        .option("sep", "\t")
-        .option("header", True)
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
+    header = "\t".join(spec.columns)
+    lines = spark.read.option("lineSep", "\n").text(paths).where(F.col("value") != header)
+    fields = F.split(F.regexp_replace("value", r"\r\z", ""), "\t")
+    df = lines.select(*(F.get(fields, i).alias(c) for i, c in enumerate(spec.columns)))
     return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
