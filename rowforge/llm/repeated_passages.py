@@ -48,27 +48,32 @@ def minimisers(hashes: np.ndarray, spacing: int = SPACING, gram: int = GRAM) ->
     return chosen[np.append(True, chosen[1:] != chosen[:-1])]
 
 
-def _suffix_keys(least: int):
-    """text -> the positions of its kept suffixes and hashes of their first words."""
+def _kept_suffixes(least: int):
+    """(id, text) frames -> a row for each kept suffix: id, its position and a hash of its
+    first words. Texts are taken in small groups, so that memory doesn't follow the batch."""
     spacing = least // 2
     shared = least - spacing + 1
 
-    @F.pandas_udf("array<struct<at:int,key:long>>")
-    def keys(texts: pd.Series) -> pd.Series:
-        out = []
-        for group in grouped(texts.tolist()):
-            hashes, counts = word_hashes(group)
-            for end, count in zip(np.cumsum(counts), counts):
-                own = hashes[end - count : end]
-                at = minimisers(own, spacing)
-                at = at[at + shared <= count]
-                key = mixed(own[at])
-                for i in range(1, shared):
-                    key = mixed(key ^ own[at + i], i)
-                out.append([{"at": a, "key": k} for a, k in zip(at.tolist(), key.view(np.int64).tolist())])
-        return pd.Series(out)
-
-    return keys
+    def kept(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            ids, begin = frame["id"].to_numpy(), 0
+            for group in grouped(frame["text"].tolist()):
+                hashes, counts = word_hashes(group)
+                places, keys = [], []
+                for end, count in zip(np.cumsum(counts), counts):
+                    own = hashes[end - count : end]
+                    at = minimisers(own, spacing)
+                    at = at[at + shared <= count]
+                    key = mixed(own[at])
+                    for i in range(1, shared):
+                        key = mixed(key ^ own[at + i], i)
+                    places.append(at)
+                    keys.append(key.view(np.int64))
+                owners = np.repeat(ids[begin : begin + len(group)], [len(at) for at in places])
+                yield pd.DataFrame({"id": owners, "at": np.concatenate(places), "key": np.concatenate(keys)})
+                begin += len(group)
+
+    return kept
 
 
 def _common(a: list[bytes], b: list[bytes]) -> int:
@@ -106,7 +111,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).dropna()
     # Stored by column, as ids and positions pack well; a checkpoint keeps whole rows.
     folder = work_dir(docs.sparkSession, "suffixes")
-    texts.select("id", F.explode(_suffix_keys(least_words)("text")).alias("s")).select("id", "s.*").write.parquet(folder)
+    texts.mapInPandas(_kept_suffixes(least_words), "id long, at int, key long").write.parquet(folder)
     suffixes = docs.sparkSession.read.parquet(folder)
     repeated = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     wanted = suffixes.join(repeated, "key").groupBy("id").agg(F.collect_set(F.struct("at", "key")).alias("wanted"))
