@@ -29,7 +29,7 @@ def test_matches_reference_sql(spark, request, folder, name, query, sql):
 
 
 def test_loaded_plus_rejected_equal_records(spark, odd):
-    loader = P.Loader(P._lines(spark, odd))
+    loader = P.Loader(P.price_file_lines(spark, odd))
     typed = loader.typed()
     loaded = P.loaded_cells(typed).select("file_name", "source_row_id").distinct()
     rejected = P.rejected_rows(typed)
@@ -133,7 +133,7 @@ def test_odd_files_end_to_end(spark, odd_lines):
 
 def test_numbering_ignores_partitioning(spark, odd):
     before = Counter(map(lambda r: (r.file_name, r.source_row_id, tuple(r.cells)), P.csv_records(spark, odd).collect()))
-    lines = P._lines(spark, odd).repartition(5)
+    lines = P.price_file_lines(spark, odd).repartition(5)
     after = P.split_records(lines, P.detect_dialects(lines)).collect()
     assert Counter(map(lambda r: (r.file_name, r.source_row_id, tuple(r.cells)), after)) == before
 
