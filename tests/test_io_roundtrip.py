@@ -43,10 +43,10 @@ def test_catalogue_csv_reads_back(spark, sf001, tmp_path):
 
 
 def test_file_lines_read_back_in_order(spark, odd, tmp_path):
-    from rowforge.plans.price_files import _lines, load_paths
+    from rowforge.plans.price_files import price_file_lines, load_paths
     from rowforge.sources.text_lines import read_file_lines
 
-    table = _lines(spark, odd).collect()
+    table = price_file_lines(spark, odd).collect()
     by_file = {}
     for r in table:
         by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
