@@ -41,25 +41,13 @@ def bfs_distances(members: DataFrame, member: str, group: str, source) -> DataFr
     return visited.select(F.col("m").alias(member), F.col("d").cast("int").alias("distance"))
 
 
-def min_label_components(members: DataFrame, member: str, group: str) -> DataFrame:
-    """(member, component_id) where component_id is the smallest member
-    connected to it through shared groups. Labels flow member -> group ->
-    member, each side taking the minimum it sees, until nothing changes."""
-    checkpoint_dir(members.sparkSession)
-    m = members.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().checkpoint(eager=True)
-    labels = m.select("m").distinct().withColumn("label", F.col("m")).checkpoint(eager=True)
-    while True:
-        group_label = m.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        offered = m.join(group_label, "g").groupBy("m").agg(F.min("gl").alias("offer"))
-        new = labels.join(offered, "m", "left").select(
-            "m", F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if not changed:
-            break
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component_id"))
+def shared_group_components(members: DataFrame, member: str, group: str) -> DataFrame:
+    """(member, component_id) where component_id is the smallest member connected to it
+    through shared groups. Each group links its members to its smallest one, so there are
+    no more links than memberships."""
+    m = members.select(F.col(member).alias("m"), F.col(group).alias("g")).dropna()
+    edges = m.join(m.groupBy("g").agg(F.min("m").alias("lowest")), "g")
+    return edge_components(edges, "m", "lowest").toDF(member, "component_id")
 
 
 def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -12,12 +12,10 @@ task (which an unpartitioned ``row_number()`` window would do):
    that reach the driver - prefix-sum them and broadcast them back as offsets.
 
 The offsets table has at most one row per partition, so its broadcast is bounded
-by the partition count, not by the data. The exact row count found on the way
-is recorded on the result, so later joins can decide to broadcast a dimension
-only when it is provably small.
+by the partition count, not by the data.
 
-Dimensions (distinct labels) are usually small; ``number_small_or_large``
-counts them first and numbers a provably small one with a single window.
+Dimensions (distinct labels) are numbered the same way and stored, so that Spark
+knows their size in bytes when facts look their ids up.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowforge.session import checkpoint_dir
+from rowforge.session import checkpoint_dir, stored
 
 
 def _sort_cols(order: Sequence) -> list[Column]:
@@ -66,10 +64,7 @@ def number_rows(df: DataFrame, order: Sequence, id_col: str, distinct: bool = Fa
         total += n
     offsets_df = spark.createDataFrame(offsets, "_part int, _offset long")
     out = tagged.join(F.broadcast(offsets_df), "_part")
-    numbered = out.select(
-        (F.col("_offset") + F.col("_pos") + 1).cast("long").alias(id_col), *df.columns
-    )
-    return remember_rows(numbered, total)
+    return out.select((F.col("_offset") + F.col("_pos") + 1).cast("long").alias(id_col), *df.columns)
 
 
 def number_rows_within(df: DataFrame, groups: Sequence[str], order: Sequence, id_col: str) -> DataFrame:
@@ -93,12 +88,10 @@ def number_rows_within(df: DataFrame, groups: Sequence[str], order: Sequence, id
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select(
+    side = stored(pieces.select(
         "_part", *groups,
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_base"),
-    ).checkpoint(eager=True)
-    n_pieces = offsets.count()
-    side = F.broadcast(offsets) if n_pieces <= BROADCAST_ROWS else offsets
+    ), "offsets")
     keys = ["_part", *groups]
     out = tagged.join(side, [tagged[k].eqNullSafe(side[k]) for k in keys]).select(
         (F.col("_base") + F.col("_pos") + 1).cast("long").alias(id_col),
@@ -107,57 +100,12 @@ def number_rows_within(df: DataFrame, groups: Sequence[str], order: Sequence, id
     return out
 
 
-BROADCAST_ROWS = 2_000_000  # largest dimension (in rows) shipped whole to every task
-
-
-def remember_rows(df: DataFrame, rows: int) -> DataFrame:
-    """Record an exact row count on a DataFrame so joins can size-check it."""
-    df._rowforge_rows = rows
-    return df
-
-
-def known_rows(df: DataFrame) -> int | None:
-    """The recorded exact row count, if any."""
-    return getattr(df, "_rowforge_rows", None)
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Hint a broadcast only for a DataFrame whose exact size is known to be
-    within ``BROADCAST_ROWS``; otherwise leave the join strategy to Spark."""
-    return F.broadcast(df) if small_enough_to_broadcast(df) else df
-
-
-def small_enough_to_broadcast(df: DataFrame) -> bool:
-    """True when the DataFrame's exact size is known and within BROADCAST_ROWS."""
-    n = known_rows(df)
-    return n is not None and n <= BROADCAST_ROWS
-
-
-SINGLE_TASK_ROWS = 1_000_000  # a dimension this small is numbered in one task
-
-
-def number_small_or_large(df: DataFrame, order: Sequence, id_col: str) -> DataFrame:
-    """Number a dimension-like table 1..n, choosing the plan by its exact size.
-
-    One count job sizes the input. Up to ``SINGLE_TASK_ROWS`` rows, a single
-    ``row_number()`` window numbers it inside the consuming query with no extra
-    job; beyond that, the distributed ``number_rows`` takes over. Either way the
-    exact size is recorded for broadcast decisions."""
-    rows = df.count()
-    if rows > SINGLE_TASK_ROWS:
-        return number_rows(df, order, id_col)
-    w = Window.orderBy(*_sort_cols(order))
-    numbered = df.select(F.row_number().over(w).cast("long").alias(id_col), *df.columns)
-    return remember_rows(numbered, rows)
-
-
 def dimension_by_name(values: DataFrame, name_col: str, id_col: str) -> DataFrame:
     """Distinct non-null values numbered 1..n in ascending byte order.
 
     Returns (id_col, name_col)."""
     names = values.select(name_col).filter(F.col(name_col).isNotNull()).distinct()
-    numbered = number_small_or_large(names, [F.col(name_col).asc()], id_col)
-    return remember_rows(numbered.select(id_col, name_col), known_rows(numbered))
+    return stored(number_rows(names, [F.col(name_col).asc()], id_col), id_col)
 
 
 def dimension_by_frequency(
@@ -171,8 +119,6 @@ def dimension_by_frequency(
         .groupBy(name_col)
         .agg(F.count(F.lit(1)).alias("_count"))
     )
-    numbered = number_small_or_large(
-        counts, [F.col("_count").desc(), F.col(name_col).asc()], id_col
-    )
+    numbered = number_rows(counts, [F.col("_count").desc(), F.col(name_col).asc()], id_col)
     keep = [id_col, name_col] + ([F.col("_count").alias(count_col)] if count_col else [])
-    return remember_rows(numbered.select(*keep), known_rows(numbered))
+    return stored(numbered.select(*keep), id_col)

@@ -2,33 +2,42 @@
 
 Joining items on every shared group squares the largest groups. Two items that share
 ``least`` groups also share one that is not among the ``least - 1`` largest of either,
-so pairs are only sought through the smaller groups of each item and then checked on all
+so pairs are only sought through the smaller groups of each item and then counted on all
 of them. No group is left out: a pair that meets in large groups alone still meets in one
 of these that counts as smaller for both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowforge.session import checkpoint_dir
+
 
 def pairs_sharing(links: DataFrame, item: str, group: str, least: int) -> DataFrame:
     """(a, b, shared) for items a < b that share at least ``least`` (1 or more) groups.
 
     ``links`` has a row for each item in a group; repeats count once and nulls not at
-    all. The groups of one item are held together in a row."""
-    links = links.select(F.col(item).alias("item"), F.col(group).alias("group")).dropna().distinct()
-    sized = links.join(links.groupBy("group").agg(F.count("*").alias("size")), "group")
-    # The order must be the same for all items, hence the group itself after its size.
-    items = sized.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("size", "group"))).alias("groups"))
-    items = items.where(F.size("groups") >= least).select("item", F.col("groups.group").alias("groups"))
-    sought = items.select("item", F.explode(F.slice("groups", F.lit(1), F.size("groups") - (least - 1))).alias("group"))
+    all. A pair is counted by looking up the groups of its item with fewer groups among
+    those of the other, so an item in very many groups costs no more than its partners."""
+    checkpoint_dir(links.sparkSession)
+    links = links.select(F.col(item).alias("item"), F.col(group).alias("group")).dropna().distinct().checkpoint()
+    sought = links
+    if least > 1:
+        # The order must be the same for all items, hence the group itself after its size.
+        sized = links.join(links.groupBy("group").agg(F.count("*").alias("size")), "group")
+        largest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), F.desc("group")))
+        sought = links.join(sized.withColumn("n", largest).where(F.col("n") < least), ["item", "group"], "left_anti")
     met = sought.withColumnRenamed("item", "a").join(sought.withColumnRenamed("item", "b"), "group").where("a < b")
-    both = (
+    degree = links.groupBy("item").agg(F.count("*").alias("degree"))
+    pairs = (
         met.select("a", "b").distinct()
-        .join(items.select(F.col("item").alias("a"), F.col("groups").alias("groups_a")), "a")
-        .join(items.select(F.col("item").alias("b"), F.col("groups").alias("groups_b")), "b")
+        .join(degree.select(F.col("item").alias("a"), F.col("degree").alias("degree_a")), "a")
+        .join(degree.select(F.col("item").alias("b"), F.col("degree").alias("degree_b")), "b")
     )
-    shared = F.size(F.array_intersect("groups_a", "groups_b")).cast("long")
-    return both.select("a", "b", shared.alias("shared")).where(F.col("shared") >= least)
+    fewer = F.col("degree_a") <= F.col("degree_b")
+    probes = pairs.select("a", "b", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("item"),
+                          F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other")).join(links, "item")
+    shared = probes.join(links.withColumnRenamed("item", "other"), ["other", "group"])
+    return shared.groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)

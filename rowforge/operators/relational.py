@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowforge.operators.keys import small_enough_to_broadcast
-
 
 def lookup_key(
     fact: DataFrame,
@@ -23,28 +21,16 @@ def lookup_key(
     """Left join that swaps a label for its dimension id; no match gives null.
 
     ``condition`` is an extra predicate on the fact row that must hold for the
-    id to be attached; rows failing it stay, with a null id. The dimension is
-    broadcast only when its exact size is known to be small; otherwise both
-    sides are shuffled on the label and adaptive execution handles skew.
+    id to be attached; rows failing it stay, with a null id. Spark ships a small
+    dimension to every task; for a large one both sides are shuffled on the label, and
+    adaptive execution splits frequent labels, null among them.
     """
     out_col = out_col or dim_id_col
     d = dim.select(F.col(dim_name_col).alias("_lk_name"), F.col(dim_id_col).alias("_lk_id"))
-
-    def attach(rows: DataFrame, side: DataFrame) -> DataFrame:
-        on = F.col(fact_col) == F.col("_lk_name")
-        if condition is not None:
-            on = on & condition
-        return rows.join(side, on, "left").drop("_lk_name").withColumnRenamed("_lk_id", out_col)
-
-    if small_enough_to_broadcast(dim):
-        return attach(fact, F.broadcast(d))
-    # Shuffled join: rows without a label can never match, so they bypass the
-    # shuffle instead of all hashing to one partition.
-    labelled = attach(fact.filter(F.col(fact_col).isNotNull()), d)
-    unlabelled = fact.filter(F.col(fact_col).isNull()).withColumn(
-        out_col, F.lit(None).cast(dim.schema[dim_id_col].dataType)
-    )
-    return labelled.unionByName(unlabelled)
+    on = F.col(fact_col) == F.col("_lk_name")
+    if condition is not None:
+        on = on & condition
+    return fact.join(d, on, "left").drop("_lk_name").withColumnRenamed("_lk_id", out_col)
 
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
@@ -52,21 +38,6 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
-    """UNION (duplicates removed) by column name."""
-    return union_all(dfs).distinct()
-
-
-def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame:
-    """``COUNT(*)`` per value (nulls form a group)."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-
-
-def dedupe_keep_min(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Collapse rows with equal ``keys``, keeping the smallest ``col``."""
-    return df.groupBy(*keys).agg(F.min(col).alias(col))
-
-
 def sort_rows(df: DataFrame, order: Sequence, within_partitions: bool = True) -> DataFrame:
     """Order rows before a write. By default each output partition is sorted
     (clustering files for min/max pruning) without a global sort's shuffle."""

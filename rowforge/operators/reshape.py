@@ -1,5 +1,4 @@
-"""Row generators: lists held in strings turned into rows, and columns turned
-into ranked rows. All use ``explode``/``posexplode``; no recursion is needed."""
+"""Lists held in strings turned into ranked rows."""
 
 from __future__ import annotations
 
@@ -26,24 +25,3 @@ def ranked_items(df: DataFrame, keys: Sequence[str], list_col, first: int | None
     return df.select(*keys, F.posexplode(items).alias("_pos", item_col)).select(
         *keys, item_col, (F.col("_pos") + 1).cast("long").alias(rank_col)
     )
-
-
-def unpivot_ranked(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                   item_col: str = "item", rank_col: str = "rank") -> DataFrame:
-    """Columns -> (keys..., item, rank) rows without nulls; rank is the column's
-    1-based position. An item repeated in two columns stays twice."""
-    return (
-        df.select(*keys, F.posexplode(F.array(*[as_col(c) for c in cols])).alias("_pos", item_col))
-        .filter(F.col(item_col).isNotNull())
-        .select(*keys, item_col, (F.col("_pos") + 1).cast("long").alias(rank_col))
-    )
-
-
-def unpivot_distinct(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                     item_col: str = "item") -> DataFrame:
-    """Columns -> distinct non-null (keys..., item) rows."""
-    return (
-        df.select(*keys, F.explode(F.array(*[as_col(c) for c in cols])).alias(item_col))
-        .filter(F.col(item_col).isNotNull())
-        .distinct()
-    )

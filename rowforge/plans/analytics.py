@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowforge.operators.keys import broadcast_if_small
 from rowforge.plans import credits, facts, people, titles
 from rowforge.plans.people import PERSON_PROFESSION_CTE, PROFESSION_DIM_CTE, TRIPLES_CTE
 from rowforge.sources.dumps import STAGED_SQL, sql_id, staged
@@ -85,7 +84,7 @@ def titles_per_decade_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     title = titles.build_title(basics, types)
     decade = (F.col("start_year") - F.pmod(F.col("start_year"), F.lit(10))).alias("decade")
     counts = title.groupBy(decade, "type_id").agg(F.count(F.lit(1)).alias("titles"))
-    return counts.join(broadcast_if_small(types), "type_id", "left").groupBy("decade", "type_name").agg(
+    return counts.join(types, "type_id", "left").groupBy("decade", "type_name").agg(
         F.sum("titles").cast("long").alias("titles")
     )
 
@@ -128,7 +127,7 @@ def person_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = credit.groupBy("person_id", "category_id").agg(
         F.countDistinct("title_id").alias("titles"), F.count(F.lit(1)).alias("credits")
     )
-    return counts.join(broadcast_if_small(category), "category_id").select(
+    return counts.join(category, "category_id").select(
         "person_id", "category_name", "titles", "credits"
     )
 
@@ -221,7 +220,7 @@ def duplicate_title_names(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = keyed.groupBy("type_id", "start_year", "match_key").agg(
         F.count(F.lit(1)).alias("titles"), F.array_sort(F.collect_list("title_id")).alias("title_ids")
     ).filter(F.col("titles") >= 2)
-    return groups.join(broadcast_if_small(types), "type_id", "left").select(
+    return groups.join(types, "type_id", "left").select(
         "type_name", "start_year", "match_key", "titles", "title_ids"
     )
 

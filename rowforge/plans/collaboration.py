@@ -6,75 +6,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowforge.operators.graph import bfs_distances, min_label_components
+from rowforge.functions.columns import prefixed_id
+from rowforge.operators.graph import bfs_distances, shared_group_components
+from rowforge.operators.overlap import pairs_sharing
 from rowforge.plans import credits
 from rowforge.sources.dumps import STAGED_SQL, staged
 
 
 def person_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (person_id, title_id) of the credit table."""
+    """Distinct (person_id, title_id) of the credits."""
     p = staged(spark, data_dir, "title_principals")
-    credit = credits.build_credit_table(
-        p, credits.build_principal_category_dim(p), credits.build_principal_job_dim(p)
-    )
-    return credit.select("person_id", "title_id").distinct()
-
-
-HEAVY_CAST = 1000  # titles with more remaining people than this are not expanded into pairs
-
-
-def collaborator_pairs(pt: DataFrame, min_shared: int, heavy_cast: int = HEAVY_CAST) -> DataFrame:
-    """Pairs of people sharing at least ``min_shared`` titles, exactly.
-
-    Only people with at least ``min_shared`` titles can be in such a pair, and
-    only titles with two or more of them can contribute, so both are pruned
-    first. Titles with at most ``heavy_cast`` people are expanded into pairs
-    (at most ``heavy_cast``**2 per title) and counted with partial aggregation.
-    Larger titles are never expanded: each person's set of large titles (its
-    signature) gives their share of them, added to the pairs found above; and
-    pairs that meet only in large titles are found by pairing signatures that
-    share ``min_shared`` large titles, then expanding just those signature
-    pairs into people - every pair expanded there is a result row."""
-    links = pt.select("person_id", "title_id").distinct()
-    busy = links.groupBy("person_id").agg(F.count(F.lit(1)).alias("n")).filter(
-        F.col("n") >= min_shared).select("person_id")
-    kept = links.join(busy, "person_id")
-    cast = kept.groupBy("title_id").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
-    kept = kept.join(cast, "title_id")
-    light = kept.filter(F.col("k") <= heavy_cast).select("title_id", "person_id")
-    heavy = kept.filter(F.col("k") > heavy_cast).select("title_id", "person_id")
-
-    a = light.select("title_id", F.col("person_id").alias("person_a"))
-    b = light.select("title_id", F.col("person_id").alias("person_b"))
-    light_pairs = a.join(b, "title_id").filter(F.col("person_a") < F.col("person_b")).groupBy(
-        "person_a", "person_b").agg(F.count(F.lit(1)).alias("light"))
-
-    sig = heavy.groupBy("person_id").agg(F.array_sort(F.collect_list("title_id")).alias("sig")).select(
-        "person_id", "sig", F.array_join("sig", ",").alias("sig_key"))
-    sa = sig.select(F.col("person_id").alias("person_a"), F.col("sig").alias("sig_a"))
-    sb = sig.select(F.col("person_id").alias("person_b"), F.col("sig").alias("sig_b"))
-    shared_heavy = F.coalesce(F.size(F.array_intersect("sig_a", "sig_b")), F.lit(0))
-    found = light_pairs.join(sa, "person_a", "left").join(sb, "person_b", "left").select(
-        "person_a", "person_b", (F.col("light") + shared_heavy).alias("shared_titles"))
-
-    titles_of_sig = sig.select("sig_key", "sig").distinct().select("sig_key", F.explode("sig").alias("title_id"))
-    s1 = titles_of_sig.select(F.col("sig_key").alias("key_a"), "title_id")
-    s2 = titles_of_sig.select(F.col("sig_key").alias("key_b"), "title_id")
-    sig_pairs = s1.join(s2, "title_id").groupBy("key_a", "key_b").agg(
-        F.count(F.lit(1)).alias("shared_titles")).filter(F.col("shared_titles") >= min_shared)
-    members_a = sig.select(F.col("person_id").alias("person_a"), F.col("sig_key").alias("key_a"))
-    members_b = sig.select(F.col("person_id").alias("person_b"), F.col("sig_key").alias("key_b"))
-    heavy_only = (sig_pairs.join(members_a, "key_a").join(members_b, "key_b")
-                  .filter(F.col("person_a") < F.col("person_b"))
-                  .join(light_pairs.select("person_a", "person_b"), ["person_a", "person_b"], "left_anti")
-                  .select("person_a", "person_b", "shared_titles"))
-    return found.filter(F.col("shared_titles") >= min_shared).unionByName(heavy_only)
-
-
-def frequent_collaborator_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3,
-                                heavy_cast: int = HEAVY_CAST) -> DataFrame:
+    return p.select(prefixed_id("nconst").alias("person_id"), prefixed_id("tconst").alias("title_id")).dropna().distinct()
+
+
+def frequent_collaborator_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Pairs of people credited together on at least ``min_shared`` titles."""
-    return collaborator_pairs(person_titles(spark, data_dir), min_shared, heavy_cast)
+    pairs = pairs_sharing(person_titles(spark, data_dir), "person_id", "title_id", min_shared)
+    return pairs.toDF("person_a", "person_b", "shared_titles")
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str, source: int = 7) -> DataFrame:
@@ -84,7 +32,7 @@ def collaboration_distance(spark: SparkSession, data_dir: str, source: int = 7)
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of people, labelled by their smallest person id."""
-    comp = min_label_components(person_titles(spark, data_dir), "person_id", "title_id")
+    comp = shared_group_components(person_titles(spark, data_dir), "person_id", "title_id")
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component_id").select("person_id", "component_id", "component_size")
 

@@ -13,8 +13,8 @@ spreads over many tasks:
 5. ``typed_records`` tests every record against the voted types; records that
    fit load as typed cells, the others are quarantined with a reason.
 
-Only per-file metadata (dialect, names, types) is ever small enough to
-broadcast, and it is broadcast only behind an exact size check.
+Per-file metadata (dialect, names, types) is stored once, so Spark knows its size
+in bytes and joins it to the records without shuffling them where it is small.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.functions import cells as C
-from rowforge.operators.keys import BROADCAST_ROWS, number_rows_within
-from rowforge.session import work_dir
+from rowforge.operators.keys import number_rows_within
+from rowforge.session import stored, work_dir
 from rowforge.sources.dumps import read_table
 
 SNIFF_LINES = 10
@@ -36,11 +36,6 @@ SAMPLE_STEP = 10
 SAMPLE_FIRST = 1000
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Broadcast per-file metadata when its exact row count allows it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def detect_dialects(lines: DataFrame) -> DataFrame:
     """One row per file: delimiter, has_header, width (from lines 1-10).
 
@@ -73,11 +68,11 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("line_no") > 1, numeric.cast("int"))).alias("rest_numeric"),
         F.max(F.when(F.col("line_no") == 1, F.size("p"))).alias("width"),
     )
-    return dialect.join(flags, "file_name").select(
+    return stored(dialect.join(flags, "file_name").select(
         "file_name", "delimiter",
         ((F.coalesce("first_numeric", F.lit(0)) == 0) & (F.coalesce("rest_numeric", F.lit(0)) == 1)).alias("has_header"),
         F.coalesce("width", F.lit(0)).cast("int").alias("width"),
-    )
+    ), "dialects")
 
 
 def header_names(lines: DataFrame, dialects: DataFrame) -> DataFrame:
@@ -90,14 +85,14 @@ def header_names(lines: DataFrame, dialects: DataFrame) -> DataFrame:
     generic = dialects.filter(~F.col("has_header") & (F.col("width") > 0)).select(
         "file_name", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("position")
     ).select("file_name", F.col("position").cast("int"), F.concat(F.lit("Column_"), F.col("position")).alias("column_name"))
-    return named.unionByName(generic)
+    return stored(named.unionByName(generic), "headers")
 
 
 def split_records(lines: DataFrame, dialects: DataFrame) -> DataFrame:
     """(file_name, source_row_id, cells) for every data line: the header line
     and empty lines are not records; records are numbered in file order."""
     d = dialects.select("file_name", "delimiter", "has_header")
-    data = lines.join(_small(d), "file_name").filter(
+    data = lines.join(d, "file_name").filter(
         (F.col("line") != "") & ~(F.col("has_header") & (F.col("line_no") == 1))
     ).select("file_name", "line_no", C.split_csv("line", "delimiter").alias("cells"))
     numbered = number_rows_within(data, ["file_name"], [F.col("line_no").asc()], "source_row_id")
@@ -111,7 +106,7 @@ def sample_records(records: DataFrame, step: int = SAMPLE_STEP, first: int = SAM
 
 
 def _with_width(records: DataFrame, dialects: DataFrame) -> DataFrame:
-    return records.join(_small(dialects.select("file_name", "width")), "file_name")
+    return records.join(dialects.select("file_name", "width"), "file_name")
 
 
 def cell_types(records: DataFrame, dialects: DataFrame, names: DataFrame, compat: bool = False) -> DataFrame:
@@ -128,7 +123,7 @@ def cell_types(records: DataFrame, dialects: DataFrame, names: DataFrame, compat
         "file_name", "source_row_id", F.col("position").cast("int"),
         test(F.get(F.col("cells"), F.col("position") - 1)).alias("cell_type"),
     )
-    return typed.join(_small(names), ["file_name", "position"], "left").select(
+    return typed.join(names, ["file_name", "position"], "left").select(
         "file_name", "source_row_id", "position", "column_name", "cell_type"
     )
 
@@ -165,7 +160,7 @@ def typed_records(records: DataFrame, types: DataFrame) -> DataFrame:
     per_file = types.groupBy("file_name").agg(
         F.array_sort(F.collect_list(F.struct("position", "column_name", "column_type"))).alias("cols")
     )
-    r = records.join(_small(per_file), "file_name")
+    r = records.join(per_file, "file_name")
     cols = F.col("cols")
     cells = F.transform(cols, lambda c: F.get(F.col("cells"), c["position"] - 1))
     r = r.select("file_name", "source_row_id", "cols", cells.alias("cells"))
@@ -221,10 +216,10 @@ class Loader:
 
     def __init__(self, lines: DataFrame, compat: bool = False, step: int = SAMPLE_STEP, first: int = SAMPLE_FIRST):
         self.lines = lines.select("file_name", "line_no", "line")
-        self.dialects = detect_dialects(self.lines).checkpoint(eager=True)
-        self.names = header_names(self.lines, self.dialects).checkpoint(eager=True)
+        self.dialects = detect_dialects(self.lines)
+        self.names = header_names(self.lines, self.dialects)
         self.records = split_records(self.lines, self.dialects)
-        self.types = column_types(self.records, self.dialects, self.names, compat, step, first).checkpoint(eager=True)
+        self.types = stored(column_types(self.records, self.dialects, self.names, compat, step, first), "column-types")
 
     def typed(self) -> DataFrame:
         return typed_records(self.records, self.types)
@@ -430,7 +425,7 @@ def load_files(lines: DataFrame, out_dir: str, load_date: str, step: int = SAMPL
     if shared:
         raise ValueError(f"{shared['a']} and {shared['b']} would both become the table {shared['name']}")
     loader = Loader(lines, step=step, first=first)
-    specs = file_specs(loader.types).withColumn("spec_id", F.sha2("spec", 256)).checkpoint(eager=True)
+    specs = stored(file_specs(loader.types).withColumn("spec_id", F.sha2("spec", 256)), "schemas")
     work = os.path.join(out_dir, "_typed_records")
     loader.typed().join(specs, "file_name").select(
         "spec_id", "file_name", "source_row_id", "cells", "error_message"

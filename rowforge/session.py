@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "rowforge") -> SparkSession:
@@ -68,3 +68,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for tables a job writes."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work area and read back. That cuts its lineage like a
+    checkpoint, and Spark then knows its size in bytes, by which it decides whether a
+    join ships it to every task."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,13 +1,10 @@
 from collections import defaultdict, deque
 
-import pytest
-
-import pytest
-
 from _compare import assert_same_rows
 from conftest import duck_for
 
-from rowforge.operators.graph import bfs_distances, min_label_components
+from rowforge.operators.graph import bfs_distances, shared_group_components
+from rowforge.operators.overlap import pairs_sharing
 from rowforge.plans import collaboration as G
 
 
@@ -22,10 +19,8 @@ def _adjacency(pairs):
     return adj
 
 
-@pytest.mark.parametrize("heavy_cast", [G.HEAVY_CAST, 3, 1])
-def test_pairs_match_reference_sql(spark, odd, heavy_cast):
-    # A small heavy_cast sends most or all titles through the signature path.
-    assert_same_rows(G.frequent_collaborator_pairs(spark, odd, heavy_cast=heavy_cast),
+def test_pairs_match_reference_sql(spark, odd):
+    assert_same_rows(G.frequent_collaborator_pairs(spark, odd),
                      duck_for(odd).execute(G.FREQUENT_COLLABORATOR_PAIRS_SQL).fetchall())
 
 
@@ -58,7 +53,7 @@ def test_distance_and_components_match_brute_force(spark, sf001):
             if a != b:
                 parent[max(a, b)] = min(a, b)
     want = {p: find(p) for p in adj}
-    got = {r.person_id: r.component_id for r in min_label_components(pt, "person_id", "title_id").collect()}
+    got = {r.person_id: r.component_id for r in shared_group_components(pt, "person_id", "title_id").collect()}
     assert got == want
 
 
@@ -69,8 +64,18 @@ def test_made_up_graph(spark):
     d = {r.person_id: r.distance for r in bfs_distances(pt, "person_id", "title_id", 1).collect()}
     assert d == {1: 0, 2: 1, 3: 2, 4: 3}
     assert bfs_distances(pt, "person_id", "title_id", 99).count() == 0
-    c = {r.person_id: r.component_id for r in min_label_components(pt, "person_id", "title_id").collect()}
+    c = {r.person_id: r.component_id for r in shared_group_components(pt, "person_id", "title_id").collect()}
     assert c == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 6}
-    for heavy_cast in (G.HEAVY_CAST, 1):
-        pairs = {(r.person_a, r.person_b): r.shared_titles for r in G.collaborator_pairs(pt, 1, heavy_cast).collect()}
-        assert pairs == {(1, 2): 1, (2, 3): 1, (3, 4): 1, (6, 7): 1}
+    pairs = {(r.a, r.b): r.shared for r in pairs_sharing(pt, "person_id", "title_id", 1).collect()}
+    assert pairs == {(1, 2): 1, (2, 3): 1, (3, 4): 1, (6, 7): 1}
+
+
+def test_pairs_that_meet_in_the_largest_groups_are_found(spark):
+    # Everybody is in groups 1 to 3; 1 and 2 also share a small one.
+    rows = [(p, g) for p in range(1, 9) for g in (1, 2, 3)] + [(1, 4), (2, 4), (9, 1), (9, 2)]
+    links = spark.createDataFrame(rows * 2 + [(None, 1), (1, None)], "item long, group long")
+    for least in (1, 2, 3, 4):
+        groups = {i: {g for j, g in rows if i == j} for i in range(1, 10)}
+        want = {(a, b): len(groups[a] & groups[b]) for a in groups for b in groups
+                if a < b and len(groups[a] & groups[b]) >= least}
+        assert {(r.a, r.b): r.shared for r in pairs_sharing(links, "item", "group", least).collect()} == want

@@ -1,5 +1,4 @@
-"""Operators on small made-up tables, with the size thresholds lowered so the
-distributed paths run too."""
+"""Operators on small made-up tables, also where no side of a join is shipped whole."""
 
 from collections import Counter
 
@@ -39,12 +38,13 @@ def test_numbering_ignores_partition_count(spark, odd):
 
 
 @pytest.fixture
-def large_paths(monkeypatch):
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 0)
-    monkeypatch.setattr(keys, "BROADCAST_ROWS", 0)
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_distributed_paths_give_the_same_tables(spark, odd, large_paths):
+def test_shuffled_lookups_give_the_same_tables(spark, odd, without_broadcasts):
     con = duck_for(odd)
     assert_same_rows(titles.genre_dim(spark, odd), con.execute(titles.GENRE_DIM_SQL).fetchall())
     assert_same_rows(titles.title_table(spark, odd), con.execute(titles.TITLE_TABLE_SQL).fetchall())
@@ -52,7 +52,7 @@ def test_distributed_paths_give_the_same_tables(spark, odd, large_paths):
     assert_same_rows(akas.akas_title(spark, odd), con.execute(akas.AKAS_TITLE_SQL).fetchall())
 
 
-def test_lookup_keeps_unlabelled_rows(spark, large_paths):
+def test_lookup_keeps_unlabelled_rows(spark, without_broadcasts):
     fact = spark.createDataFrame([(1, "a"), (2, None), (3, "zz"), (4, "b")], "k long, label string")
     dim = keys.dimension_by_name(spark.createDataFrame([("b",), ("a",), (None,)], "name string"), "name", "id")
     out = {r.k: r.id for r in relational.lookup_key(fact, dim, "label", "name", "id").collect()}
