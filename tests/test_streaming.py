@@ -1,5 +1,5 @@
-"""The current-ratings stream: restart from the checkpoint, compaction, and the
-final table equal to the batch merge."""
+"""The streams: restarts from the checkpoint, compaction, and final tables equal to
+those of the batch jobs."""
 
 from collections import Counter
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowforge.plans.ratings import base_ratings, upsert_current_ratings
 from rowforge.sources.dumps import read_table, staged
+from rowforge.streaming import csv_loads
 from rowforge.streaming import ratings as S
 
 
@@ -26,3 +27,24 @@ def test_stream_with_compaction_equals_batch(spark, sf001, tmp_path):
     assert Counter(map(tuple, S.current_ratings(spark, table).collect())) == want
     S.compact_current(spark, table)
     assert Counter(map(tuple, S.current_ratings(spark, table).collect())) == want
+
+
+def test_files_load_once_complete(spark, tmp_path):
+    lines, manifest, table, ckpt = (str(tmp_path / n) for n in ("lines", "manifest", "table", "ckpt"))
+
+    def arrive(new_lines, announced):
+        spark.createDataFrame(new_lines, csv_loads.LINE_SCHEMA).write.mode("append").parquet(lines)
+        spark.createDataFrame(announced, csv_loads.MANIFEST_SCHEMA).write.mode("append").parquet(manifest)
+        streams = csv_loads.read_lines(spark, lines), csv_loads.read_manifest(spark, manifest)
+        csv_loads.start_file_loads(*streams, table, ckpt).awaitTermination()
+        return {(r.file_name, r.rows_loaded, r.rows_rejected) for r in csv_loads.loaded_files(spark, table).collect()}
+
+    a = [("a.csv", 1, "Date,Open"), ("a.csv", 2, "2020-01-01,5"), ("a.csv", 3, "2020-01-02,6")]
+    b = [("b.csv", 1, "Date,Open"), ("b.csv", 2, "2020-01-01,5")]
+    # A line delivered twice doesn't stand in for one that is missing.
+    assert arrive(a[:2] + b, [("a.csv", 3), ("none.csv", 2)]) == set()
+    assert arrive(a[:2], []) == set()
+    assert arrive(a[2:], [("a.csv", 3)]) == {("a.csv", 2, 0)}
+    assert arrive([], [("b.csv", 2), ("a.csv", 3)]) == {("a.csv", 2, 0), ("b.csv", 1, 0)}
+    stored = spark.read.parquet(f"{table}/tables").where("table_name in ('A', 'B')")
+    assert {(r.table_name, r.Open) for r in stored.collect()} == {("A", 5), ("A", 6), ("B", 5)}
