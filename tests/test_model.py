@@ -4,7 +4,8 @@ import pytest
 from _compare import assert_same_rows
 from conftest import duck_for
 
-from rowforge.plans import model
+from rowforge.plans import model, model_diff, overview
+from rowforge.sources.dumps import DUMPS
 
 CASES = [
     ("ingest_dumps", model.ingest_dumps, model.INGEST_DUMPS_SQL),
@@ -27,11 +28,46 @@ def test_strict_mode_raises_on_broken_keys(spark, odd, tmp_path):
     violations = duck_for(odd).execute(model.MODEL_KEY_VIOLATIONS_SQL).fetchall()
     assert violations, "the odd tables are expected to break some key rule"
     with pytest.raises(model.ModelKeyError):
-        model.write_model(spark, odd, str(tmp_path / "model"), strict=True)
+        model.write_model(spark, model.read_dumps(spark, odd), str(tmp_path / "model"), strict=True)
 
 
 def test_rerun_gives_the_same_tables(spark, sf0001, tmp_path):
     out = str(tmp_path / "model")
-    first = {t: Counter(map(tuple, df.collect())) for t, df in model.write_model(spark, sf0001, out).items()}
-    second = {t: Counter(map(tuple, df.collect())) for t, df in model.write_model(spark, sf0001, out).items()}
+    first = {t: Counter(map(tuple, df.collect())) for t, df in model.write_model(spark, model.read_dumps(spark, sf0001), out).items()}
+    second = {t: Counter(map(tuple, df.collect())) for t, df in model.write_model(spark, model.read_dumps(spark, sf0001), out).items()}
     assert first == second
+
+
+def test_overview_matches_reference_sql(spark, odd):
+    assert_same_rows(overview.title_overview(spark, odd), duck_for(odd).execute(overview.TITLE_OVERVIEW_SQL).fetchall())
+
+
+def test_build_diff_equals_a_comparison_of_both_builds(spark, odd):
+    """Tables without ids given by the build, compared row by row outside Spark."""
+    keys = {"Person": 1, "Title_Rating": 1, "Title_Episode": 1, "Person_Title_Known_For": 2, "Principal_Character": 3}
+    today = duck_for(odd)
+    tomorrow = duck_for(odd)
+    for name, spec in DUMPS.items():
+        fields = ", ".join(f"fields[{i + 1}] AS {c}" for i, c in enumerate(spec.columns))
+        columns = ", ".join(spec.columns)
+        change = f"SELECT {fields} FROM dump_changes WHERE dump = '{name}' AND change = "
+        rows = tomorrow.execute(f"SELECT {columns} FROM (SELECT DISTINCT {columns} FROM {name} EXCEPT ({change}'removed')) "
+                                f"UNION ALL ({change}'added')").to_arrow_table()
+        tomorrow.execute(f"DROP VIEW {name}")
+        tomorrow.register(name, rows)
+    got = {r.table_name: r[1:] for r in model_diff.model_build_diff(spark, odd).collect()}
+    assert len(got) == len(model.MODEL_TABLES)
+    for table, n in keys.items():
+        old, new = ({r[:n]: r for r in con.execute(model.MODEL_TABLE_SQL[table]).fetchall()} for con in (today, tomorrow))
+        changed = sum(old[k] != new[k] for k in old.keys() & new.keys())
+        assert got[table] == (len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed), table
+
+
+def test_renumbering_is_no_change(spark):
+    def dumps(kinds):
+        rows = {"title_basics": [(f"tt{i}", kind, "A", "A", "0", "2000", "\\N", "5", "Drama") for i, kind in enumerate(kinds)]}
+        return {n: spark.createDataFrame(rows.get(n, []), s.schema) for n, s in DUMPS.items()}
+
+    diff = {r.table_name: r[1:] for r in model_diff.build_model_diff(dumps(["movie", "short"]), dumps(["movie", "short", "game"])).collect()}
+    assert diff.pop("Title") == (1, 0, 0) and diff.pop("Title_Type") == (1, 0, 0) and diff.pop("Title_Genre") == (1, 0, 0)
+    assert set(diff.values()) == {(0, 0, 0)}
