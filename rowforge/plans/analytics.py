@@ -231,7 +231,9 @@ def job_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = p.filter(F.col("job").isNotNull() & (F.col("job") != "\\N")).groupBy(
         F.col("job").alias("name")
     ).agg(F.count(F.lit(1)).alias("credits"))
-    folded = jobs.withColumn("folded", F.translate(F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")), "ς", "σ"))
+    trimmed = F.regexp_replace("name", r"(?U)^\s+|\s+$", "")
+    # These two letters would else be lowered by their context or to two characters.
+    folded = jobs.withColumn("folded", F.lower(F.translate(trimmed, "Σİ", "σi")))
     return folded.groupBy("folded").agg(
         F.count(F.lit(1)).cast("int").alias("variants"),
         F.array_sort(F.collect_list("name")).alias("names"),

@@ -34,6 +34,7 @@ from rowforge.sources.dumps import read_table
 SNIFF_LINES = 10
 SAMPLE_STEP = 10
 SAMPLE_FIRST = 1000
+ISO_DATE = "^[0-9]{4}-[0-9]{2}(-[0-9]{2})?$"
 
 
 def detect_dialects(lines: DataFrame) -> DataFrame:
@@ -203,9 +204,9 @@ def rejected_rows(typed: DataFrame) -> DataFrame:
 
 
 def table_name(file_name) -> F.Column:
-    """``gold-daily.csv`` -> ``GOLD_DAILY``."""
+    """``gold-daily.csv`` -> ``GOLD_DAILY``; folders become part of the name."""
     base = F.regexp_replace(F.col(file_name) if isinstance(file_name, str) else file_name, r"\.csv$", "")
-    return F.translate(F.upper(base), "- ", "__")
+    return F.translate(F.upper(base), "- /", "___")
 
 
 # --- the pipeline as queries over the csv_lines table ------------------------------
@@ -306,8 +307,9 @@ def approx_csv_column_cardinality(spark: SparkSession, data_dir: str, rsd: float
 
 
 def date_disorder(records: DataFrame) -> DataFrame:
-    """Records whose first cell (an ISO date) is earlier than the previous
-    record's: (file_name, source_row_id, date, previous_date).
+    """Records whose first cell is a date earlier than the previous record's:
+    (file_name, source_row_id, date, previous_date). Cells that hold no ISO date
+    are not compared.
 
     The previous record is found by joining each record to the one numbered
     one less in the same file, so no file is read in one task."""
@@ -315,7 +317,7 @@ def date_disorder(records: DataFrame) -> DataFrame:
     prev = cur.select("file_name", (F.col("source_row_id") + 1).alias("source_row_id"),
                       F.col("date").alias("previous_date"))
     return cur.join(prev, ["file_name", "source_row_id"]).filter(
-        F.col("date").isNotNull() & F.col("previous_date").isNotNull() & (F.col("date") < F.col("previous_date"))
+        F.col("date").rlike(ISO_DATE) & F.col("previous_date").rlike(ISO_DATE) & (F.col("date") < F.col("previous_date"))
     )
 
 
@@ -597,7 +599,7 @@ LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE loads) AS rows_loaded,
                   count(*) FILTER (WHERE NOT loads) AS rows_rejected FROM verdict GROUP BY file_name) c
 USING (file_name)"""
 
-PRICE_FILE_DATE_DISORDER_SQL = _WITH + """
+PRICE_FILE_DATE_DISORDER_SQL = _WITH + f"""
 SELECT c.file_name, c.source_row_id, c.cells[1] AS date, p.cells[1] AS previous_date
 FROM records c JOIN records p ON p.file_name = c.file_name AND p.source_row_id = c.source_row_id - 1
-WHERE c.cells[1] < p.cells[1]"""
+WHERE c.cells[1] < p.cells[1] AND regexp_matches(c.cells[1], '{ISO_DATE}') AND regexp_matches(p.cells[1], '{ISO_DATE}')"""

@@ -65,3 +65,17 @@ def test_file_lines_read_back_in_order(spark, odd, tmp_path):
     summary = {r.file_name: (r.rows_loaded, r.rows_rejected) for r in load_paths(spark, folder, str(tmp_path / "out")).collect()}
     from rowforge.plans.price_files import load_price_files
     assert summary == {r.file_name: (r.rows_loaded, r.rows_rejected) for r in load_price_files(spark, odd).collect()}
+
+
+def test_files_of_one_name_stay_apart(spark, tmp_path):
+    from rowforge.plans.price_files import load_paths
+
+    for day, value in (("day 1", "5"), ("day 2", "6")):
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "gold.csv").write_text(f"Date,Open\n2020-01-01,{value}\n")
+    (tmp_path / "in" / "day 1" / "tin.csv").write_text("Date,Open\n2020-01-01,7\n")
+    summary = load_paths(spark, str(tmp_path / "in" / "*"), str(tmp_path / "out")).collect()
+    assert len(summary) == 3 and all(r.rows_loaded == 1 for r in summary)
+    stored = {r.table_name: r.Open for r in spark.read.parquet(str(tmp_path / "out" / "tables")).collect()}
+    assert stored.pop("TIN") == 7
+    assert sorted((name[-10:], value) for name, value in stored.items()) == [("DAY_1_GOLD", 5), ("DAY_2_GOLD", 6)]

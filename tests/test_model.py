@@ -51,8 +51,8 @@ def test_build_diff_equals_a_comparison_of_both_builds(spark, odd):
         fields = ", ".join(f"fields[{i + 1}] AS {c}" for i, c in enumerate(spec.columns))
         columns = ", ".join(spec.columns)
         change = f"SELECT {fields} FROM dump_changes WHERE dump = '{name}' AND change = "
-        rows = tomorrow.execute(f"SELECT {columns} FROM (SELECT DISTINCT {columns} FROM {name} EXCEPT ({change}'removed')) "
-                                f"UNION ALL ({change}'added')").to_arrow_table()
+        rows = tomorrow.sql(f"SELECT {columns} FROM (SELECT DISTINCT {columns} FROM {name} EXCEPT ({change}'removed')) "
+                            f"UNION ALL ({change}'added')").to_arrow_table()
         tomorrow.execute(f"DROP VIEW {name}")
         tomorrow.register(name, rows)
     got = {r.table_name: r[1:] for r in model_diff.model_build_diff(spark, odd).collect()}
