@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 EXAMPLES = 2000
 TERMS = 300
 LEAST_CHI2 = 40.0
-PREFIXES = (5, 6, 7)
+PREFIXES = (3, 4, 5, 6, 7)
 BLOCK = 64
 NEIGHBOURS = 25
 
