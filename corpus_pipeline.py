@@ -8,7 +8,7 @@ work at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowforge.llm.benchmark_overlap import benchmark_overlap
@@ -19,15 +19,25 @@ from rowforge.llm.toxicity import fit_toxicity, score_toxicity
 from rowforge.session import work_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``rejected``."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), F.col("doc_id") == F.col("_rejected"), "left_anti")
+def _row() -> Column:
+    """Tells rows apart by id and text, so that null and repeated ids do no harm."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, each under its row's key as ``doc_id``."""
+    return docs.select(_row().alias("doc_id"), "text", "source")
+
+
+def _without(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is a ``doc_id`` of ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), key == F.col("_rejected"), "left_anti")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     index = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, score_toxicity(docs, index).where("score >= 0.5"))
+    return _without(docs, score_toxicity(_by_row(docs), index).where("score >= 0.5"), _row())
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,21 +47,25 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+    Rows that share an id stay or go together, and equal ones become one. Rows without
+    an id belong to no group."""
+    return _without(docs, near_duplicates(docs).where("not kept"), F.col("doc_id")).dropDuplicates(["doc_id", "text"])
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
-    return _without(docs, benchmark_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("contaminated"))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(docs, benchmark_overlap(_by_row(docs), benchmark).where("contaminated"), _row())
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as its source's target asks: a row for each copy,
     numbered by ``copy`` from 1."""
-    chosen = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies")
+    chosen = mix_sources(_by_row(docs)).where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return docs.join(chosen, F.col("doc_id") == F.col("_taken")).select(*(docs[c] for c in docs.columns), copies)
+    taken = docs.join(chosen.dropDuplicates(["_taken"]), _row() == F.col("_taken"))
+    return taken.select(*(docs[c] for c in docs.columns), copies)
 
 
 STAGES = [
