@@ -15,12 +15,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowforge.functions.columns import digits_to_long, prefixed_id
 from rowforge.plans.facts import to_double
+from rowforge.session import work_dir
 from rowforge.sources.dumps import STAGED_SQL, read_table, sql_digits, sql_id, staged
+from rowforge.sources.keyed_table import last_version, merge_rows, read_rows
 
 CURRENT_COLUMNS = ("title_id", "average_rating", "number_of_votes", "as_of")
+CURRENT_SCHEMA = T.StructType([
+    T.StructField("title_id", T.LongType()),
+    T.StructField("average_rating", T.DoubleType()),
+    T.StructField("number_of_votes", T.LongType()),
+    T.StructField("as_of", T.DateType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
 
 
 def typed_deliveries(history: DataFrame) -> DataFrame:
@@ -79,17 +89,29 @@ def base_ratings(ratings: DataFrame) -> DataFrame:
     ).filter(F.col("title_id").isNotNull())
 
 
-def upsert_current_ratings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Current ratings: the staged ratings with every delivery merged in.
+def store_current_ratings(new: DataFrame, table_dir: str, version: int) -> None:
+    """Merge rows shaped like the current table into the one stored in ``table_dir``."""
+    def merge(stored_rows: DataFrame, rows: DataFrame) -> DataFrame:
+        return merge_current_ratings(stored_rows.unionByName(rows.filter(F.col("as_of").isNull())),
+                                     rows.filter(F.col("as_of").isNotNull()).withColumnRenamed("as_of", "dump_date"))
 
-    With ``out_path`` the merged table is stored there (replacing it) and read
-    back, which is how a scheduled job keeps the current table."""
-    current = base_ratings(staged(spark, data_dir, "title_ratings"))
-    merged = merge_current_ratings(current, typed_deliveries(read_table(spark, data_dir, "ratings_history")))
-    if out_path:
-        merged.write.mode("overwrite").parquet(out_path)
-        merged = spark.read.parquet(out_path)
-    return merged.select(*CURRENT_COLUMNS)
+    merge_rows(new, table_dir, CURRENT_SCHEMA, "title_id", merge, version)
+
+
+def upsert_current_ratings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the rating deliveries into the current-ratings table stored in ``table_dir``
+    (a fresh work folder by default) and return it.
+
+    A new table starts from the staged title ratings; a later run only rewrites the parts
+    that hold delivered titles. Deliveries merged before change nothing, so a stopped run
+    is simply repeated."""
+    table_dir = table_dir or work_dir(spark, "current-ratings")
+    version = last_version(spark, table_dir) + 1
+    deliveries = typed_deliveries(read_table(spark, data_dir, "ratings_history"))
+    start = (base_ratings(staged(spark, data_dir, "title_ratings")) if version == 0
+             else spark.createDataFrame([], CURRENT_SCHEMA))
+    store_current_ratings(merge_current_ratings(start, deliveries), table_dir, version)
+    return read_rows(spark, table_dir, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
 
 
 def ratings_as_of_date(spark: SparkSession, data_dir: str, as_of: str | dt.date = "2026-02-15") -> DataFrame:

@@ -1,0 +1,61 @@
+"""A stored table with one row per key, updated by the keys that change.
+
+The table is a folder of Parquet files cut into ``parts`` by a hash of the key. An update
+writes the parts it touches, whole, as a new ``version``; all other parts stay. Readers
+take the newest version of each part, so they merge nothing, and never see an update
+that was stopped half-way, as it lacks Spark's success marker. A repeated update replaces
+its own version. Versions are kept; an old one may be deleted once no reader uses it
+and every part in it has a newer one.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PARTS = 16
+
+
+def _newest(spark: SparkSession, table_dir: str, before: int | None) -> dict[int, int]:
+    """Part -> its newest finished version, below ``before`` if given."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/version=*/*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = [re.search(r"version=(-?\d+)/(_SUCCESS$|part=(\d+)$)", f.getPath().toString()) for f in found]
+    done = {int(m[1]) for m in names if m and m[2] == "_SUCCESS"}
+    newest: dict[int, int] = {}
+    for version, part in ((int(m[1]), int(m[3])) for m in names if m and m[3]):
+        if version in done and (before is None or version < before):
+            newest[part] = max(version, newest.get(part, version))
+    return newest
+
+
+def read_rows(spark: SparkSession, table_dir: str, schema, before: int | None = None, parts: list[int] | None = None) -> DataFrame:
+    """The table's rows, or those of some ``parts``; none before the first update.
+    ``before`` gives them as they were before that version."""
+    newest = _newest(spark, table_dir, before)
+    paths = [f"{table_dir}/version={v}/part={p}" for p, v in sorted(newest.items()) if parts is None or p in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def last_version(spark: SparkSession, table_dir: str) -> int:
+    """The newest finished version; -1 before the first update."""
+    return max(_newest(spark, table_dir, None).values(), default=-1)
+
+
+def merge_rows(new: DataFrame, table_dir: str, schema, key: str, merge, version: int, parts: int = PARTS) -> None:
+    """Store ``merge(stored rows, new rows)`` for the parts that hold keys of ``new``.
+
+    ``merge`` returns one row per key and keeps every key, and merging the same rows again
+    must change nothing. ``parts`` must stay the same for the life of a table."""
+    spark = new.sparkSession
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    new = new.persist()
+    touched = [r["part"] for r in new.select(part.alias("part")).distinct().collect()]
+    merged = merge(read_rows(spark, table_dir, schema, version, touched), new)
+    # Spark splits a large part over several tasks and files, and puts small ones together.
+    merged.withColumn("part", part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(
+        f"{table_dir}/version={version}"
+    )
+    new.unpersist()

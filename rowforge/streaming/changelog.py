@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, log_dir: str, batch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows as folder ``batch_id=<id>`` (overwrite)."""
-    df.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
 
 
 def read_log(spark: SparkSession, log_dir: str, schema, keep_batch: bool = False) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming extraction of book details from pages as they are fetched.
 
 Each micro-batch reads its pages once (the same per-page reader as the batch
-jobs) and logs, per URL, the fetch time and either the detail fields or a
-marker that the page is gone (null html) or is not a detail page. The details
-table is the latest logged fetch of each URL that is a detail page.
+jobs) and merges them into a stored table by URL: the latest fetch's time and
+either the detail fields or a marker that the page is gone (null html) or is not
+a detail page. The marker keeps an older fetch that arrives late from coming back.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowforge.plans.catalogue import DETAIL_COLUMNS, page_facts
-from rowforge.streaming.changelog import read_log, write_batch
+from rowforge.sources.keyed_table import merge_rows, read_rows
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("html", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
 ])
-LOG_SCHEMA = T.StructType([
+FETCH_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("is_detail", T.BooleanType()),
@@ -40,9 +40,15 @@ def read_pages(spark: SparkSession, landing_dir: str, files_per_batch: int = 4)
     return spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
-def start_page_extraction(pages: DataFrame, log_dir: str, checkpoint: str,
+def _latest_fetches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    row = F.struct(*FETCH_SCHEMA.fieldNames()[1:])
+    latest = stored.unionByName(new).groupBy("url").agg(F.max_by(row, F.struct("fetched_at", "is_detail")).alias("r"))
+    return latest.select("url", "r.*")
+
+
+def start_page_extraction(pages: DataFrame, table_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Log the extraction result of every fetched page."""
+    """Keep the stored book details up to date with every fetched page."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         fetches = batch.select(*PAGE_SCHEMA.fieldNames()).distinct()
         latest = fetches.groupBy("url").agg(F.max_by(F.struct("html", "fetched_at"), "fetched_at").alias("f"))
@@ -55,17 +61,14 @@ def start_page_extraction(pages: DataFrame, log_dir: str, checkpoint: str,
             "url", "fetched_at", "is_detail", "title", "image_url", "rating", "upc", "price",
             F.regexp_substr(F.col("availability"), F.lit("[0-9]+")).alias("inventory"), "description",
         )
-        out = parsed.unionByName(gone, allowMissingColumns=True).select(*LOG_SCHEMA.fieldNames())
-        write_batch(out, log_dir, batch_id)
+        out = parsed.unionByName(gone, allowMissingColumns=True).select(*FETCH_SCHEMA.fieldNames())
+        merge_rows(out, table_dir, FETCH_SCHEMA, "url", _latest_fetches, batch_id)
 
     writer = pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_details(spark: SparkSession, log_dir: str) -> DataFrame:
+def current_details(spark: SparkSession, table_dir: str) -> DataFrame:
     """Book details of each URL whose latest fetch is a detail page."""
-    log = read_log(spark, log_dir, LOG_SCHEMA)
-    row = F.struct(*[c for c in LOG_SCHEMA.fieldNames() if c != "url"])
-    latest = log.groupBy("url").agg(F.max_by(row, F.struct("fetched_at", "is_detail")).alias("r"))
-    return latest.filter("r.is_detail").select("url", *[F.col(f"r.{c}").alias(c) for c in DETAIL_COLUMNS[1:]])
+    return read_rows(spark, table_dir, FETCH_SCHEMA).filter("is_detail").select(*DETAIL_COLUMNS)

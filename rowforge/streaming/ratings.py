@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rowforge.plans.ratings import CURRENT_COLUMNS, merge_current_ratings, typed_deliveries
+from rowforge.plans.ratings import (
+    CURRENT_COLUMNS,
+    CURRENT_SCHEMA,
+    merge_current_ratings,
+    store_current_ratings,
+    typed_deliveries,
+)
+from rowforge.sources.keyed_table import read_rows
 from rowforge.streaming.changelog import read_log, write_batch
 
 HISTORY_SCHEMA = T.StructType([
@@ -20,13 +27,14 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("averageRating", T.StringType()),
     T.StructField("numVotes", T.StringType()),
 ])
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("title_id", T.LongType()),
-    T.StructField("average_rating", T.DoubleType()),
-    T.StructField("number_of_votes", T.LongType()),
-    T.StructField("as_of", T.DateType()),
-    T.StructField("received_at", T.TimestampNTZType()),
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("dump_date", T.DateType()),
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("titles", T.LongType()),
+    T.StructField("late_rows", T.LongType()),
+    T.StructField("last_received", T.TimestampType()),
 ])
+BATCH_ID = T.StructField("batch_id", T.LongType())
 LATE_AFTER = "2 days"  # a delivery received from dump_date + 2 days, 00:00, on is late
 
 
@@ -41,103 +49,69 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 def seed_current(base: DataFrame, table_dir: str) -> None:
     """Store the starting state (undated base ratings) of the current table."""
-    base.select(*CURRENT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(table_dir, "base"))
+    store_current_ratings(base, table_dir, 0)
 
 
 def start_ratings_upsert(deliveries: DataFrame, table_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Apply delivery micro-batches to the current-ratings table.
+    """Apply delivery micro-batches to the stored current-ratings table.
 
-    Each batch is reduced to one winning delivery per title before it is
-    logged, so the log grows with changed titles, not with rows. No row is
-    dropped for lateness: the merge is keyed by title and ordered by dump date,
-    so a delivery arriving days late still lands where it belongs and never
-    replaces a newer one."""
+    Each batch is reduced to one winning delivery per title and merged into the parts of
+    the table that hold these titles. No row is dropped for lateness: the merge is ordered
+    by dump date, so a delivery arriving days late still lands where it belongs and never
+    replaces a newer one. A batch replayed after a stop replaces what it had stored."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        d = typed_deliveries(batch)
-        empty = d.sparkSession.createDataFrame([], CURRENT_SCHEMA)
-        winners = merge_current_ratings(empty, d)
-        write_batch(winners, os.path.join(table_dir, "changes"), batch_id)
+        none = batch.sparkSession.createDataFrame([], CURRENT_SCHEMA)
+        store_current_ratings(merge_current_ratings(none, typed_deliveries(batch)), table_dir, batch_id + 1)
 
     writer = deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str):
-    """(snapshot rows, last batch id they cover), or (None, -1) before any."""
-    path = os.path.join(table_dir, "snapshots")
-    try:
-        snaps = spark.read.parquet(path)
-    except Exception as e:  # no compaction has run yet
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
-        return None, -1
-    upto = snaps.agg(F.max("upto")).first()[0]
-    return snaps.filter(F.col("upto") == upto).drop("upto"), upto
-
-
-def _merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Base (the newest snapshot, else the seed) with every later change merged."""
-    snapshot, upto = _latest_snapshot(spark, table_dir)
-    base = snapshot if snapshot is not None else spark.read.schema(CURRENT_SCHEMA).parquet(
-        os.path.join(table_dir, "base"))
-    changes = read_log(spark, os.path.join(table_dir, "changes"),
-                       T.StructType(CURRENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]),
-                       keep_batch=True)
-    later = changes.filter(F.col("batch_id") > upto).drop("batch_id")
-    return merge_current_ratings(base.select(*CURRENT_SCHEMA.fieldNames()),
-                                 later.withColumnRenamed("as_of", "dump_date"))
-
-
 def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-ratings table: the newest snapshot (or the seed) with every
-    later logged change merged."""
-    return _merged(spark, table_dir).select(*CURRENT_COLUMNS)
-
-
-def compact_current(spark: SparkSession, table_dir: str) -> int:
-    """Write the merged table as a snapshot covering every batch logged so far,
-    so readers skip those batches; returns the last batch id it covers.
-
-    Merging is idempotent, so a snapshot taken while batches arrive, or taken
-    twice, never changes what readers see."""
-    changes = read_log(spark, os.path.join(table_dir, "changes"),
-                       T.StructType(CURRENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]),
-                       keep_batch=True)
-    upto = changes.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return -1
-    # Batches logged after ``upto`` may be folded in too; readers merge them
-    # again, which changes nothing.
-    _merged(spark, table_dir).write.mode("overwrite").parquet(
-        os.path.join(table_dir, "snapshots", f"upto={upto}"))
-    return upto
+    """The stored current-ratings table."""
+    return read_rows(spark, table_dir, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
 
 
 # --- daily summary -------------------------------------------------------------------
 
 
-def start_daily_summary(deliveries: DataFrame, log_dir: str, checkpoint: str,
+def summarize_days(deliveries: DataFrame) -> DataFrame:
+    """Per dump date: distinct deliveries, titles, late rows, last arrival."""
+    late = F.col("received_at") >= (F.col("dump_date") + F.expr(f"INTERVAL {LATE_AFTER}")).cast("timestamp_ntz")
+    return deliveries.distinct().groupBy("dump_date").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.countDistinct("tconst").alias("titles"),
+        F.count_if(late).alias("late_rows"),
+        F.max("received_at").cast("timestamp").alias("last_received"),
+    )
+
+
+def start_daily_summary(deliveries: DataFrame, table_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Log the distinct delivery rows of each micro-batch, partitioned by
-    dump date, so a summary row is recomputed only for the dates a batch
-    touched."""
+    """Keep a stored summary row per dump date.
+
+    The distinct rows of each micro-batch are kept by dump date, and the summary is
+    computed again for the dates of the batch, from the rows of these dates alone."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*HISTORY_SCHEMA.fieldNames()).distinct(), log_dir, batch_id)
+        rows = os.path.join(table_dir, "deliveries")
+        fresh = batch.select(*HISTORY_SCHEMA.fieldNames()).distinct()
+        write_batch(fresh, rows, batch_id, "dump_date")
+        known = read_log(batch.sparkSession, rows, T.StructType(HISTORY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
+        dates = [r["dump_date"] for r in known.filter(F.col("batch_id") == batch_id).select("dump_date").distinct().collect()]
+        touched = F.col("dump_date").isin([d for d in dates if d])
+        touched = touched | F.col("dump_date").isNull() if None in dates else touched
+        summary = summarize_days(known.filter(touched & (F.col("batch_id") <= batch_id)).select(*HISTORY_SCHEMA.fieldNames()))
+        write_batch(summary, os.path.join(table_dir, "summary"), batch_id)
 
     writer = deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def daily_summary(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Per dump date: distinct deliveries, titles, late rows, last arrival."""
-    rows = read_log(spark, log_dir, HISTORY_SCHEMA).distinct()
-    late = F.col("received_at") >= (F.col("dump_date") + F.expr(f"INTERVAL {LATE_AFTER}")).cast("timestamp_ntz")
-    return rows.groupBy("dump_date").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.countDistinct("tconst").alias("titles"),
-        F.count_if(late).alias("late_rows"),
-        F.max("received_at").cast("timestamp").alias("last_received"),
-    )
+def daily_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored summary: the newest row of each dump date."""
+    rows = read_log(spark, os.path.join(table_dir, "summary"), T.StructType(SUMMARY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
+    newest = rows.groupBy("dump_date").agg(F.max_by(F.struct(*SUMMARY_SCHEMA.fieldNames()[1:]), "batch_id").alias("s"))
+    return newest.select("dump_date", "s.*")

@@ -1,32 +1,84 @@
-"""The streams: restarts from the checkpoint, compaction, and final tables equal to
-those of the batch jobs."""
+"""The streams, restarted from their checkpoint with the last batch replayed, end with the
+same tables as the batch jobs."""
 
+import datetime as dt
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rowforge.plans.catalogue import book_details
 from rowforge.plans.ratings import base_ratings, upsert_current_ratings
 from rowforge.sources.dumps import read_table, staged
-from rowforge.streaming import csv_loads
+from rowforge.streaming import csv_loads, pages
 from rowforge.streaming import ratings as S
 
 
-def test_stream_with_compaction_equals_batch(spark, sf001, tmp_path):
-    history = read_table(spark, sf001, "ratings_history")
-    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))
-    day = F.dayofyear("received_at")
+def _replay_last_batch(checkpoint: str) -> None:
+    """Make a stream forget that its last batch was committed."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def _in_waves(rows, arrival, start, tmp_path):
+    """Land ``rows`` in two waves; the stream restarts for the second and replays its
+    last batch."""
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    middle = rows.agg(F.percentile_approx(F.unix_micros(F.col(arrival).cast("timestamp")), 0.5)).first()[0]
+    early = F.unix_micros(F.col(arrival).cast("timestamp")) <= middle
+    for wave in (early, ~early):
+        rows.filter(wave).repartition(3).write.mode("append").parquet(landing)
+        start(landing, ckpt).awaitTermination()
+        if wave is early:
+            _replay_last_batch(ckpt)
+
+
+def _counted(df):
+    return Counter(map(tuple, df.collect()))
+
+
+def test_restarted_upsert_equals_batch(spark, sf001, tmp_path):
+    table = str(tmp_path / "table")
     S.seed_current(base_ratings(staged(spark, sf001, "title_ratings")), table)
-    # Deliveries land in three waves; the stream restarts from its checkpoint
-    # for each, and the table is compacted after the second.
-    for wave, cond in enumerate([day <= 40, (day > 40) & (day <= 70), day > 70]):
-        history.filter(cond).repartition(3).write.mode("append").parquet(landing)
-        S.start_ratings_upsert(S.read_deliveries(spark, landing, files_per_batch=2), table, ckpt).awaitTermination()
-        if wave == 1:
-            assert S.compact_current(spark, table) >= 0
-    want = Counter(map(tuple, upsert_current_ratings(spark, sf001).collect()))
-    assert Counter(map(tuple, S.current_ratings(spark, table).collect())) == want
-    S.compact_current(spark, table)
-    assert Counter(map(tuple, S.current_ratings(spark, table).collect())) == want
+    _in_waves(read_table(spark, sf001, "ratings_history"), "received_at",
+              lambda landing, ckpt: S.start_ratings_upsert(S.read_deliveries(spark, landing, 2), table, ckpt), tmp_path)
+    assert _counted(S.current_ratings(spark, table)) == _counted(upsert_current_ratings(spark, sf001))
+
+
+def test_restarted_summary_equals_batch(spark, sf001, tmp_path):
+    table, history = str(tmp_path / "table"), read_table(spark, sf001, "ratings_history")
+    _in_waves(history, "received_at",
+              lambda landing, ckpt: S.start_daily_summary(S.read_deliveries(spark, landing, 2), table, ckpt), tmp_path)
+    assert _counted(S.daily_summary(spark, table)) == _counted(S.summarize_days(history))
+
+
+def test_restarted_extraction_equals_batch(spark, sf001, tmp_path):
+    table = str(tmp_path / "table")
+    _in_waves(read_table(spark, sf001, "fetched_pages"), "fetched_at",
+              lambda landing, ckpt: pages.start_page_extraction(pages.read_pages(spark, landing, 2), table, ckpt), tmp_path)
+    assert _counted(pages.current_details(spark, table)) == _counted(book_details(spark, sf001))
+
+
+def test_stored_ratings_take_later_deliveries(spark, tmp_path):
+    folder, table = str(tmp_path), str(tmp_path / "table")
+
+    def delivered(*rows):
+        spark.createDataFrame(list(rows), S.HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{folder}/ratings_history.parquet")
+        return {tuple(r) for r in upsert_current_ratings(spark, folder, table).collect()}
+
+    spark.createDataFrame([("tt0000001", "5.0", "10"), ("tt0000002", "6.0", "20")], "tconst string, averageRating string, numVotes string"
+                          ).write.parquet(f"{folder}/title_ratings.parquet")
+    first, second, third = (dt.date(2026, 1, day) for day in (1, 2, 3))
+    arrival = dt.datetime(2026, 1, 5)
+    assert delivered((second, arrival, "tt0000001", "5.5", "11")) == {(1, 5.5, 11, second), (2, 6.0, 20, None)}
+    # An older delivery that comes late changes nothing, a new title is added.
+    late, new = (first, arrival, "tt0000001", "5.1", "10"), (third, arrival, "tt0000003", "7.0", "1")
+    want = {(1, 5.5, 11, second), (2, 6.0, 20, None), (3, 7.0, 1, third)}
+    assert delivered(late, new) == want
+    assert delivered(late, new) == want
 
 
 def test_files_load_once_complete(spark, tmp_path):
