@@ -30,6 +30,7 @@ from rowforge.functions import cells as C
 from rowforge.operators.keys import number_rows_within
 from rowforge.session import stored, work_dir
 from rowforge.sources.dumps import read_table
+from rowforge.sources.sinks import write_partitions
 
 SNIFF_LINES = 10
 SAMPLE_STEP = 10
@@ -435,12 +436,12 @@ def load_files(lines: DataFrame, out_dir: str, load_date: str, step: int = SAMPL
     typed = spark.read.parquet(work)
     tables = os.path.join(out_dir, "tables")
     outdated = _tables_without_rows(typed, tables)
+    parts = []
     for r in specs.select("spec_id", "spec").distinct().collect():
         cols = json.loads(r["spec"])
         rows = typed.filter(F.col("spec_id") == r["spec_id"])
-        for part in (typed_tables(rows, cols, load_date), error_tables(rows, cols, load_date)):
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("table_name").parquet(tables))
+        parts += [typed_tables(rows, cols, load_date), error_tables(rows, cols, load_date)]
+    write_partitions(parts, tables, "table_name")
     for name in outdated:
         folder = f"{tables}/table_name={name}"
         spark.read.parquet(folder).limit(0).write.mode("overwrite").parquet(folder)
