@@ -1,20 +1,18 @@
 """Passages that repeat across documents, with a sparse suffix array.
 
-Only suffixes (the text from a word onwards) at minimiser positions are kept: those where
+Only suffixes (the text from a word onwards) near minimiser positions are kept: those where
 the hash of ``GRAM`` words is the smallest of ``SPACING`` neighbours. The choice depends
-on the words alone, so copies of a passage of ``LEAST_WORDS`` words keep the same suffixes
-wherever they stand, one of them among the passage's first ``SPACING`` words.
+on the words alone, so copies of a passage of ``LEAST_WORDS`` words keep the same
+minimisers wherever they stand, one of them among the passage's first ``SPACING`` words.
 
-1. Suffixes whose first ``SHARED`` words occur nowhere else are dropped; they are counted
+1. Minimisers whose next ``SHARED`` words occur nowhere else are dropped; they are counted
    by hash.
-2. The rest carry ``LEAST_WORDS`` words to the right and ``SPACING`` to the left and are
-   sorted over the cluster by range. Copies become neighbours, and a passage that very
-   many documents share spreads over as many tasks as it needs.
-3. Neighbours are compared word by word, to the right and then to the left. Where they
-   share ``LEAST_WORDS`` or more, both documents get the stretch. Longer repeats hold
-   several minimisers; their stretches overlap and are joined.
-
-Neighbours on both sides of a task's border meet in a second, small comparison.
+2. Each suffix that begins up to ``SPACING`` words before one of the rest, and has it as its
+   first minimiser, is ordered by a 64-bit hash of its first ``LEAST_WORDS`` words. Copies
+   become neighbours, whatever stands before or after them and in other documents.
+3. A suffix with an equal neighbour repeats. Overlapping ones are joined to passages.
+
+So every run of ``LEAST_WORDS`` words that stands in two places is found.
 """
 
 from __future__ import annotations
@@ -23,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowforge.llm.words import grouped, mixed, spaced_words, word_hashes
+from rowforge.llm.words import grouped, mixed, word_hashes
 from rowforge.session import checkpoint_dir, work_dir
 
 LEAST_WORDS = 50
@@ -34,9 +32,13 @@ SPACING = 25
 GRAM = 4
 SHARED = LEAST_WORDS - SPACING + 1
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
-def minimisers(hashes: np.ndarray, spacing: int = SPACING, gram: int = GRAM) -> np.ndarray:
-    """Positions whose ``gram``-word hash is the smallest of ``spacing`` consecutive ones."""
+
+def first_minimisers(hashes: np.ndarray, spacing: int = SPACING, gram: int = GRAM) -> np.ndarray:
+    """For each word, the position whose ``gram``-word hash is the smallest of the
+    ``spacing`` that begin there; the last words, which have fewer, are left out."""
     n = len(hashes) - gram + 1
     if n < 1:
         return np.empty(0, np.int64)
@@ -44,13 +46,25 @@ def minimisers(hashes: np.ndarray, spacing: int = SPACING, gram: int = GRAM) ->
     for i in range(1, gram):
         grams = mixed(grams ^ hashes[i : n + i], i)
     windows = np.lib.stride_tricks.sliding_window_view(grams, min(spacing, n))
-    chosen = np.arange(len(windows)) + windows.argmin(axis=1)
-    return chosen[np.append(True, chosen[1:] != chosen[:-1])]
+    return np.arange(len(windows)) + windows.argmin(axis=1)
 
 
-def _kept_suffixes(least: int):
-    """(id, text) frames -> a row for each kept suffix: id, its position and a hash of its
-    first words. Texts are taken in small groups, so that memory doesn't follow the batch."""
+def minimisers(hashes: np.ndarray, spacing: int = SPACING, gram: int = GRAM) -> np.ndarray:
+    """Positions whose ``gram``-word hash is the smallest of ``spacing`` consecutive ones."""
+    chosen = first_minimisers(hashes, spacing, gram)
+    return chosen[np.append(True, chosen[1:] != chosen[:-1])] if len(chosen) else chosen
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length`` consecutive words: a polynomial of their hashes."""
+    sums = np.append(np.uint64(0), (hashes * np.full(len(hashes), _BASE, np.uint64).cumprod()).cumsum())
+    runs = sums[length:] - sums[:-length]
+    return mixed(runs * np.full(len(runs), _INVERSE, np.uint64).cumprod())
+
+
+def _kept_minimisers(least: int):
+    """(id, text) frames -> a row for each minimiser: id, its position and a hash of the
+    words from there. Texts are taken in small groups, so that memory doesn't follow the batch."""
     spacing = least // 2
     shared = least - spacing + 1
 
@@ -76,25 +90,27 @@ def _kept_suffixes(least: int):
     return kept
 
 
-def _common(a: list[bytes], b: list[bytes]) -> int:
-    """How many words two lists share from their start."""
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
+def _suffixes(least: int):
+    """(id, text, wanted) frames -> a row for each suffix whose first minimiser is one of
+    the ``wanted`` positions: a hash of its first ``least`` words, id and position."""
 
+    def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            ids, wanted, begin = frame["id"].to_numpy(), frame["wanted"].tolist(), 0
+            for group in grouped(frame["text"].tolist()):
+                hashes, counts = word_hashes(group)
+                places, runs = [], []
+                for end, count, at in zip(np.cumsum(counts), counts, wanted[begin : begin + len(group)]):
+                    own = hashes[end - count : end] if count >= least else hashes[:0]
+                    first = first_minimisers(own, least // 2)[: max(count - least + 1, 0)]
+                    starts = np.flatnonzero(np.isin(first, at))
+                    places.append(starts)
+                    runs.append(run_hashes(own, least)[starts].view(np.int64) if len(starts) else starts)
+                owners = np.repeat(ids[begin : begin + len(group)], [len(starts) for starts in places])
+                yield pd.DataFrame({"run": np.concatenate(runs), "id": owners, "start": np.concatenate(places)})
+                begin += len(group)
 
-def _stretches(left: dict | None, right: dict, least: int) -> Iterator[tuple]:
-    """The stretch that two neighbouring suffixes share, as a row for each document."""
-    if left is None or left["key"] != right["key"]:
-        return
-    after = _common(left["suffix"].split(b" "), right["suffix"].split(b" "))
-    before = _common(left["before"].split(b" ")[::-1], right["before"].split(b" ")[::-1]) if left["before"] and right["before"] else 0
-    if after + before >= least:
-        for own, other in ((left, right), (right, left)):
-            yield own["id"], own["at"] - before, own["at"] + after, other["id"]
+    return suffixes
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -107,91 +123,40 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts have no passages and no row, neither have rows with a null id. Rows that repeat
     an id are compared like other documents and give one row."""
     checkpoint_dir(docs.sparkSession)
-    spacing = least_words // 2
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).dropna()
     # Stored by column, as ids and positions pack well; a checkpoint keeps whole rows.
-    folder = work_dir(docs.sparkSession, "suffixes")
-    texts.mapInPandas(_kept_suffixes(least_words), "id long, at int, key long").write.parquet(folder)
-    suffixes = docs.sparkSession.read.parquet(folder)
-    repeated = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    wanted = suffixes.join(repeated, "key").groupBy("id").agg(F.collect_set(F.struct("at", "key")).alias("wanted"))
-
-    def with_context(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for own, text, places in zip(frame["id"], frame["text"], frame["wanted"]):
-                words = spaced_words(text)
-                for place in places:
-                    at = place["at"]
-                    before = b" ".join(words[max(0, at - spacing) : at])
-                    rows.append((own, at, place["key"], b" ".join(words[at : at + least_words]), before))
-                if len(rows) >= 5000:
-                    yield pd.DataFrame(rows, columns=["id", "at", "key", "suffix", "before"])
-                    rows = []
-            yield pd.DataFrame(rows, columns=["id", "at", "key", "suffix", "before"])
-
-    context = texts.join(wanted, "id").mapInPandas(with_context, "id long, at int, key long, suffix binary, before binary")
-    order = ["key", "suffix", "id", "at"]
-    ordered = context.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for frame in frames:
-            rows, edges = [], []
-            for row in frame.to_dict("records"):
-                if last is None:
-                    edges.append(row)
-                rows += _stretches(last, row, least_words)
-                last = row
-            yield pd.DataFrame(rows, columns=["id", "start", "end", "other"]).assign(edge=None)
-            yield pd.DataFrame({"edge": edges})
-        if last is not None:
-            yield pd.DataFrame({"edge": [last]})
-
-    suffix_type = "struct<id:long,at:int,key:long,suffix:binary,before:binary>"
-    found = ordered.mapInPandas(_full_rows(compare), f"id long, start int, end int, other long, edge {suffix_type}").checkpoint()
-
-    def compare_edges(frame: pd.DataFrame) -> pd.DataFrame:
-        edges = frame.sort_values(["suffix", "id", "at"]).to_dict("records")
-        rows = [r for a, b in zip(edges, edges[1:]) for r in _stretches(a, b, least_words)]
-        return pd.DataFrame(rows, columns=["id", "start", "end", "other"])
-
-    # Two rows a task: the first and the last suffix it compared.
-    edges = found.where("edge is not null").select("edge.*").groupBy("key").applyInPandas(
-        compare_edges, "id long, start int, end int, other long"
-    )
-    stretches = found.where("edge is null").drop("edge").union(edges)
-    joined = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "end"))),
-        F.expr("cast(array() as array<struct<start:int,end:int>>)"),
-        _joined,
-    )
-    return stretches.groupBy("id").agg(joined.alias("passages"), F.array_sort(F.collect_set("other")).alias("found_in")).select(
-        F.col("id").alias(id_col),
-        "passages",
-        F.aggregate("passages", F.lit(0), lambda n, p: n + p["end"] - p["start"]).alias("n_repeated"),
-        "found_in",
-    )
-
-
-def _full_rows(function):
-    """Give every frame of ``function`` all columns, with nulls where it has none."""
-
-    def full(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in function(frames):
-            if len(frame):
-                yield frame.reindex(columns=["id", "start", "end", "other", "edge"]).astype(object).where(lambda f: f.notna(), None)
-
-    return full
-
-
-def _joined(passages, new):
-    """Add a stretch to sorted passages; one that touches the last makes it longer."""
-    last = F.element_at(passages, -1)
-    longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], new["end"]).alias("end"))
-    touches = (F.size(passages) > 0) & (F.try_element_at(passages, F.lit(-1))["end"] >= new["start"])
-    return F.when(touches, F.concat(F.slice(passages, 1, F.size(passages) - 1), F.array(longer))).otherwise(
-        F.concat(passages, F.array(new))
+    folder = work_dir(docs.sparkSession, "minimisers")
+    texts.mapInPandas(_kept_minimisers(least_words), "id long, at int, key long").write.parquet(folder)
+    kept = docs.sparkSession.read.parquet(folder)
+    repeated = kept.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    wanted = kept.join(repeated, "key").groupBy("id").agg(F.collect_set("at").alias("wanted"))
+    suffixes = texts.join(wanted, "id").mapInPandas(_suffixes(least_words), "run long, id long, start int")
+
+    order = Window.partitionBy("run").orderBy("id", "start")
+    equal = suffixes.select(
+        "id", "start", F.lag("id").over(order).alias("previous"), F.lead("id").over(order).alias("next")
+    ).where("previous is not null or next is not null")
+
+    # A passage begins where the suffix before it ends too early to touch it.
+    along = Window.partitionBy("id").orderBy("start")
+    begins = F.coalesce(F.col("start") > F.lag("start").over(along) + least_words, F.lit(True))
+    passage = F.sum(F.col("begins").cast("int")).over(along)
+    return (
+        equal.withColumn("begins", begins).withColumn("passage", passage)
+        .groupBy("id", "passage").agg(
+            F.struct(F.min("start").alias("start"), (F.max("start") + least_words).alias("end")).alias("words"),
+            F.array_union(F.collect_set("previous"), F.collect_set("next")).alias("others"),
+        )
+        .groupBy("id").agg(
+            F.array_sort(F.collect_list("words")).alias("passages"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("others")))).alias("found_in"),
+        )
+        .select(
+            F.col("id").alias(id_col),
+            "passages",
+            F.aggregate("passages", F.lit(0), lambda n, p: n + p["end"] - p["start"]).alias("n_repeated"),
+            "found_in",
+        )
     )
 
 
