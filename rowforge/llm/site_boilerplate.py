@@ -19,7 +19,6 @@ from rowforge.session import work_dir
 
 RATIO = 0.01
 LEAST_PAGES = 5
-MOST_DROPPED = 0.8
 
 
 def _key(line: Column) -> Column:
@@ -55,8 +54,8 @@ def drop_boilerplate(
     """``docs`` with the boilerplate lines of each site taken out of ``text_col``; all
     rows and other columns stay. ``dropped_col`` adds the number of lines taken out.
 
-    A page that would lose more than ``MOST_DROPPED`` of its lines stays as it is: it is
-    a copy of other pages, which is for deduplication to judge, not a page in a frame.
+    A page without any other line stays as it is: it is a copy of other pages, which is
+    for deduplication to judge, not a page in a frame.
     Null texts stay null, and blank lines stay."""
     folder = f"{work_dir(docs.sparkSession, 'boilerplate')}"
     boilerplate_lines(docs, site_col, text_col, ratio, least_pages).write.parquet(folder)
@@ -65,8 +64,8 @@ def drop_boilerplate(
     lines = F.split(docs[text_col], "\n")
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_boilerplate.lines", _key(line)), F.lit(False)))
     result = joined.withColumn("_boilerplate", F.struct(kept.alias("kept"), F.size(lines).alias("n")))
-    fits = F.size("_boilerplate.kept") >= (1 - MOST_DROPPED) * F.col("_boilerplate.n")
-    changed = fits & (F.size("_boilerplate.kept") < F.col("_boilerplate.n"))
+    has_own = F.exists("_boilerplate.kept", lambda line: _key(line).isNotNull())
+    changed = has_own & (F.size("_boilerplate.kept") < F.col("_boilerplate.n"))
     text = F.when(changed, F.array_join("_boilerplate.kept", "\n")).otherwise(docs[text_col])
     columns = [text.alias(c) if c == text_col else docs[c] for c in docs.columns]
     if dropped_col:
