@@ -3,9 +3,9 @@
 Three patterns find what looks like a credential anywhere: a value given to a
 well-known name, an access key id, and a long hexadecimal run. Beyond them, the text
 is read as source code or configuration: every ``name = literal``, ``name: literal``
-or ``name => literal`` becomes a pair, names that only stand for another name get its
-literal (constants are followed until nothing changes), and each literal is scored by
-the most sensitive name it reaches and by how random it looks.
+or ``name => literal`` becomes a pair, names that stand for another name get all literals
+that it ever has (through any number of names), and each literal is scored by the most
+sensitive name it reaches and by how random it looks.
 """
 
 from __future__ import annotations
@@ -57,29 +57,27 @@ def randomness(value: str) -> float:
 
 def assigned_literals(text: str) -> list[tuple[int, int, float]]:
     """(start, end, score) of every literal that reaches a sensitive name."""
-    literals: dict[tuple[int, int], set[str]] = {}
-    defined: dict[str, tuple[int, int]] = {}
-    aliases: list[tuple[str, str]] = []
+    literals: list[tuple[int, int, str]] = []
+    sources: dict[str, list[str]] = {}
     for match in _OPERATOR.finditer(text):
         name = _NAME.search(text[max(0, match.start() - NAME_SPACE) : match.start()])
         if not name:
             continue
-        span = match.span(match.lastindex)
         if match.lastindex == 3 and re.fullmatch(r"[A-Za-z_$][\w$.]*", match[3]):
-            aliases.append((name[1], match[3].rstrip(".")))
-        literals.setdefault(span, set()).add(name[1])
-        defined.setdefault(name[1], span)
-    changed = bool(aliases)
-    while changed:
-        changed = False
-        for name, other in aliases:
-            span = defined.get(other)
-            if span and name not in literals[span]:
-                literals[span].add(name)
-                defined[name], changed = span, True
+            sources.setdefault(name[1], []).append(match[3].rstrip("."))
+        literals.append((*match.span(match.lastindex), name[1]))
+    # The most sensitive names go first, so each name is reached by its highest weight.
+    reached: dict[str, float] = {}
+    for name in sorted(sources, key=name_weight, reverse=True):
+        weight, ahead = name_weight(name), [name]
+        while ahead:
+            other = ahead.pop()
+            if other not in reached:
+                reached[other] = weight
+                ahead += sources.get(other, ())
     out = []
-    for (start, end), names in literals.items():
-        weight = max(map(name_weight, names))
+    for start, end, name in literals:
+        weight = max(name_weight(name), reached.get(name, 0.0))
         score = weight and weight * randomness(text[start:end])
         if score >= THRESHOLD:
             out.append((start, end, score))
