@@ -4,8 +4,9 @@ Three patterns find what looks like a credential anywhere: a value given to a
 well-known name, an access key id, and a long hexadecimal run. Beyond them, the text
 is read as source code or configuration: every ``name = literal``, ``name: literal``
 or ``name => literal`` becomes a pair, names that stand for another name get all literals
-that it ever has (through any number of names), and each literal is scored by the most
-sensitive name it reaches and by how random it looks.
+that it ever has (through any number of names). A literal that reaches a name which can
+only mean a credential is a secret; under a name with other uses, such as ``key``, it is
+one if it looks random.
 """
 
 from __future__ import annotations
@@ -30,44 +31,48 @@ _OPERATOR = re.compile(r"""(?:=>|:=|[:=])[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^
 _NAME = re.compile(r"""([A-Za-z_$][\w$.-]*+)["'\])]*[ \t]*\Z""", re.ASCII)
 NAME_SPACE = 200  # characters before an operator in which its name stands
 
-#: How telling the parts of a name are, from 0 to 1.
+#: Parts of names: 2 where the value is a credential, 1 where it may be something else.
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
-    "credential": 0.9, "credentials": 0.9, "privatekey": 1.0, "accesskey": 1.0, "auth": 0.6, "key": 0.5, "signature": 0.4,
+    "password": 2, "passwd": 2, "pwd": 2, "passphrase": 2, "secret": 2, "token": 2, "apikey": 2, "credential": 2,
+    "credentials": 2, "privatekey": 2, "accesskey": 2, "auth": 1, "key": 1, "signature": 1,
 }
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
+_CALL = re.compile(r"[(\[](?:[^\n]*[)\]]|[ \t]*$)", re.MULTILINE)
 _PLACEHOLDER = re.compile(r"\$\{|<|%\(|\{\{|changeme|example|your[_-]|x{4,}|\*{3,}", re.IGNORECASE)
-THRESHOLD = 0.5
+THRESHOLD = 0.5  # randomness of a secret under a name with other uses
 
 
-def name_weight(name: str) -> float:
+def name_weight(name: str) -> int:
     """The weight of the most sensitive part, or pair of neighbouring parts, of a name."""
     parts = [p.lower() for p in _PARTS.findall(name)]
-    return max((SENSITIVE.get(p, 0.0) for p in parts + [a + b for a, b in zip(parts, parts[1:])]), default=0.0)
+    return max((SENSITIVE.get(p, 0) for p in parts + [a + b for a, b in zip(parts, parts[1:])]), default=0)
 
 
 def randomness(value: str) -> float:
-    """0 for words and placeholders, towards 1 for long strings of many different characters."""
-    if len(value) < 6 or _PLACEHOLDER.search(value):
-        return 0.0
+    """0 for a repeated character, towards 1 for long strings of many different ones."""
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     mixed = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(1.0, bits / 4) * min(1.0, len(value) / 12) * (0.5 + 0.25 * min(mixed - 1, 2))
 
 
-def assigned_literals(text: str) -> list[tuple[int, int, float]]:
-    """(start, end, score) of every literal that reaches a sensitive name."""
+def assigned_literals(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every secret literal: one of 6 characters or more that is no
+    placeholder and reaches a sensitive name."""
     literals: list[tuple[int, int, str]] = []
+    references: dict[int, str] = {}  # by where they start
     sources: dict[str, list[str]] = {}
     for match in _OPERATOR.finditer(text):
         name = _NAME.search(text[max(0, match.start() - NAME_SPACE) : match.start()])
         if not name:
             continue
         if match.lastindex == 3 and re.fullmatch(r"[A-Za-z_$][\w$.]*", match[3]):
-            sources.setdefault(name[1], []).append(match[3].rstrip("."))
+            if _CALL.match(text, match.end()):
+                continue
+            references[match.start(3)] = match[3].rstrip(".")
+            sources.setdefault(name[1], []).append(references[match.start(3)])
         literals.append((*match.span(match.lastindex), name[1]))
     # The most sensitive names go first, so each name is reached by its highest weight.
-    reached: dict[str, float] = {}
+    reached: dict[str, int] = {}
     for name in sorted(sources, key=name_weight, reverse=True):
         weight, ahead = name_weight(name), [name]
         while ahead:
@@ -75,12 +80,13 @@ def assigned_literals(text: str) -> list[tuple[int, int, float]]:
             if other not in reached:
                 reached[other] = weight
                 ahead += sources.get(other, ())
-    out = []
+    names, out = {name for _, _, name in literals}, []
     for start, end, name in literals:
-        weight = max(name_weight(name), reached.get(name, 0.0))
-        score = weight and weight * randomness(text[start:end])
-        if score >= THRESHOLD:
-            out.append((start, end, score))
+        value, weight = text[start:end], max(name_weight(name), reached.get(name, 0))
+        if not weight or len(value) < 6 or references.get(start) in names or _PLACEHOLDER.search(value):
+            continue
+        if weight == 2 or randomness(value) >= THRESHOLD:
+            out.append((start, end))
     return out
 
 
@@ -93,7 +99,7 @@ def secret_spans(text: str | None) -> list[tuple[int, str, int]]:
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     assigned = sorted((end, start) for start, kind, end in found if kind == 0)
     known = {end for end, _ in assigned}
-    found += [(start, 3, end) for start, end, _ in assigned_literals(text) if end not in known]
+    found += [(start, 3, end) for start, end in assigned_literals(text) if end not in known]
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
