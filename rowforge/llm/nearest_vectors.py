@@ -64,8 +64,11 @@ class CollisionIndex:
                 seen[new] = True
                 ids = np.append(ids, self.ids[new])
                 distances = np.append(distances, np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1)))
-                best = np.lexsort((ids, distances))[:k]
+                best = np.lexsort((ids, distances))
                 ids, distances = ids[best], distances[best]
+                # A repeated row must not take the place of another neighbour.
+                once = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (distances[1:] != distances[:-1])))[:k]
+                ids, distances = ids[once], distances[once]
             if whole or len(ids) == k and half >= REACH * distances[-1]:
                 break
             half *= WIDEN
