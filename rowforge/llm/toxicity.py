@@ -1,14 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
-The model is an inverted index of labelled texts. Its terms are the words, and word
-beginnings, that stand in toxic examples much more often than in others (chi-squared
-over the examples); all other words count as one common term, so a text's vector also
-tells how much of it the telling terms make up. Vectors are TF-IDF with the square root
-of the frequency, and similarity is their exact cosine.
-
-Examples lie in blocks of ``BLOCK``; each term knows its largest weight in each block.
-These give an upper bound for a block, blocks are visited from the highest bound down,
-and the search ends when no block left can hold a nearer example. The ``NEIGHBOURS``
+The model is an inverted index of labelled texts. Its terms are all their words and word
+beginnings. Vectors are TF-IDF with the square root of the frequency, times how telling
+the term is: its chi-squared over the examples, less where it speaks for a clean text, and
+``LEAST_TELLING`` at least, so every term counts. Similarity is the exact cosine, summed
+over the examples that each of a text's terms stands in. The ``NEIGHBOURS``
 nearest vote, weighted by closeness and by how many labelled texts each stands for,
 which makes the score an estimate of the probability of the label.
 
@@ -28,10 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EXAMPLES = 2000
-TERMS = 300
-LEAST_CHI2 = 40.0
+LEAST_TELLING = 0.001
+CLEAN_TELLING = 0.1  # share of its chi-squared that a term of clean texts counts
 PREFIXES = (3, 4, 5, 6, 7)
-BLOCK = 64
 NEIGHBOURS = 25
 
 _WORD = re.compile(r"\w+")
@@ -42,28 +37,49 @@ def word_terms(word: str) -> list[str]:
     return [word] + [word[:n] + "*" for n in PREFIXES if len(word) >= n]
 
 
+@dataclass
+class Postings:
+    """For each term, the examples it stands in and its weight there, term after term."""
+
+    begins: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+    examples: int
+
+    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
+        """The weights of some terms in all examples."""
+        out = np.zeros((len(terms), self.examples))
+        for row, term in zip(out, terms):
+            own = slice(self.begins[term], self.begins[term + 1])
+            row[self.places[own]] = self.values[own]
+        return out
+
+    def cosines(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The cosine of a vector with every example."""
+        begins, ends = self.begins[terms], self.begins[terms + 1]
+        own = [slice(a, b) for a, b in zip(begins.tolist(), ends.tolist())]
+        values = np.concatenate([self.values[o] for o in own]) * np.repeat(weights, ends - begins)
+        return np.bincount(np.concatenate([self.places[o] for o in own]), values, self.examples)
+
+
 @dataclass
 class ToxicityIndex:
-    """Labelled examples by term. The last row of ``weights`` is the common term."""
+    """Labelled examples by term. The last of ``factors`` is for words in no example."""
 
     terms: dict[str, int]
-    idf: np.ndarray
+    factors: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     stands_for: np.ndarray
-    weights: np.ndarray  # term x example
+    weights: Postings | None
     rate: float  # share of toxic labels, the score where there is nothing to compare
 
     def __post_init__(self):
-        pad = -self.weights.shape[1] % BLOCK
-        blocks = np.pad(self.weights, ((0, 0), (0, pad))).reshape(len(self.weights), -1, BLOCK)
-        self.highest = blocks.max(axis=2)
         self.known: dict[str, list[int]] = {}
-        self.plain: tuple[float, list] | None = None
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The text's terms and their weights, of length 1 together."""
-        found, common = Counter(), 0
+        """The text's known terms and their weights; with the unknown ones, of length 1."""
+        found, unknown = Counter(), 0
         for word, n in Counter(_WORD.findall(text.lower())).items():
             own = self.known.get(word)
             if own is None:
@@ -72,42 +88,28 @@ class ToxicityIndex:
                 own = self.known[word] = [self.terms[t] for t in word_terms(word) if t in self.terms]
             for term in own:
                 found[term] += n
-            common += 0 if own else n
-        if common:
-            found[len(self.terms)] = common
+            unknown += 0 if own else n
         terms = np.fromiter(sorted(found), np.int64, len(found))
-        weights = np.sqrt([found[t] for t in terms]) * self.idf[terms]
-        return terms, weights / (np.linalg.norm(weights) or 1.0)
+        weights = np.sqrt([found[t] for t in terms.tolist()]) * self.factors[terms]
+        return terms, weights / (np.sqrt(weights @ weights + unknown * self.factors[-1] ** 2) or 1.0)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples, ties to the first place."""
-        bounds = weights @ self.highest[terms]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(places) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            begin = block * BLOCK
-            own = weights @ self.weights[terms, begin : begin + BLOCK]
-            places = np.append(places, np.arange(begin, begin + len(own)))
-            cosines = np.append(cosines, own)
-            best = np.lexsort((places, -cosines.round(12)))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        cosines = self.weights.cosines(terms, weights)
+        rounded = cosines.round(12)
+        least = np.partition(rounded, -k)[-k] if len(rounded) > k else -np.inf
+        places = np.flatnonzero(rounded >= least)
+        places = places[np.lexsort((places, -rounded[places]))[:k]]
+        return places, cosines[places]
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The probability of the toxic label, and the nearest examples' ids."""
         terms, weights = self.vector(text or "")
         if not len(terms) or not len(self.ids):
             return self.rate, []
-        plain = len(terms) == 1 and terms[0] == len(self.terms)
-        if plain and self.plain:
-            return self.plain
         places, cosines = self.nearest(terms, weights)
         votes = self.stands_for[places] / (0.05 + np.sqrt(np.maximum(0, 2 - 2 * cosines)))
-        result = float(votes @ self.labels[places] / votes.sum()), self.ids[places[:5]].tolist()
-        if plain:
-            self.plain = result
-        return result
+        return float(votes @ self.labels[places] / votes.sum()), self.ids[places[:5]].tolist()
 
 
 def fit_toxicity(
@@ -136,39 +138,50 @@ def fit_toxicity(
 
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
-    a, b = F.col("n1").cast("double"), F.col("n0").cast("double")
-    c, d = F.lit(float(n1)) - a, F.lit(float(n0)) - b
-    below = (a + b) * (c + d) * float(max(n0 * n1, 1))
-    chi2 = F.when(below > 0, (n0 + n1) * (a * d - b * c) * (a * d - b * c) / below).otherwise(0.0)
-    rows = (
-        texts.mapInPandas(counted, "term string, n0 long, n1 long").groupBy("term")
-        .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-        .where(a * d > b * c).withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2)
-        .orderBy(F.desc("chi2"), "term").limit(TERMS).collect()
-    )
+    # The examples are bounded, and so are their terms.
+    rows = texts.mapInPandas(counted, "term string, n0 long, n1 long").groupBy("term").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
+    ).orderBy("term").collect()
     terms = {r["term"]: i for i, r in enumerate(rows)}
-    idf = np.array([np.log((1 + n0 + n1) / (1 + r["n0"] + r["n1"])) + 1 for r in rows] + [1.0])
-    empty = ToxicityIndex(terms, idf, *(np.empty(0) for _ in range(3)), np.zeros((len(idf), 0)), 0.0)
+    factors = _factors(np.array([r["n0"] for r in rows] + [0.0]), np.array([r["n1"] for r in rows] + [0.0]), n0, n1)
+    empty = ToxicityIndex(terms, factors, *(np.empty(0) for _ in range(3)), None, 0.0)
+    shared = docs.sparkSession.sparkContext.broadcast(empty)
 
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            own = [empty.vector(text) for text in frame["text"]]
-            yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "terms": [t for t, _ in own], "weights": [w for _, w in own]})
+            own = [shared.value.vector(text) for text in frame["text"]]
+            yield pd.DataFrame({
+                "id": frame["id"], "label": frame["label"],
+                "terms": [t.tobytes() for t, _ in own], "weights": [w.tobytes() for _, w in own],
+            })
 
-    found = texts.mapInPandas(vectors, "id long, label int, terms array<long>, weights array<double>").collect()
+    found = texts.mapInPandas(vectors, "id long, label int, terms binary, weights binary").collect()
     rate = totals.get(1, 0) / max(sum(totals.values()), 1)
-    return _index(found, terms, idf, {k: totals[k] / max(sizes.get(k, 0), 1) for k in totals}, rate)
-
-
-def _index(found: Iterable, terms: dict[str, int], idf: np.ndarray, stands_for: dict[int, float], rate: float) -> ToxicityIndex:
-    """Examples of one kind side by side, so that blocks have telling bounds."""
-    found = sorted((r for r in found if r["terms"]), key=lambda r: (r["label"], r["terms"][int(np.argmax(r["weights"]))], r["terms"][0], r["id"]))
-    weights = np.zeros((len(idf), len(found)))
-    for i, row in enumerate(found):
-        weights[row["terms"], i] = row["weights"]
+    return _index(found, terms, factors, {k: totals[k] / max(sizes.get(k, 0), 1) for k in totals}, rate)
+
+
+def _factors(in_clean: np.ndarray, in_toxic: np.ndarray, clean: int, toxic: int) -> np.ndarray:
+    """IDF times telling-ness of terms, by how many clean and toxic examples they stand in."""
+    both, total = in_clean + in_toxic, clean + toxic
+    apart = in_toxic * clean - in_clean * toxic
+    below = both * (total - both) * float(clean * toxic)
+    share = np.divide(apart**2, below, out=np.zeros(len(both)), where=below > 0)  # chi-squared / total
+    telling = share * np.where(apart > 0, 1.0, CLEAN_TELLING) + LEAST_TELLING
+    return (np.log((1 + total) / (1 + both)) + 1) * telling
+
+
+def _index(found: Iterable, terms: dict[str, int], factors: np.ndarray, stands_for: dict[int, float], rate: float) -> ToxicityIndex:
+    found = sorted((r for r in found if r["terms"]), key=lambda r: r["id"])
+    own = [np.frombuffer(r["terms"], np.int64) for r in found]
+    all_terms = np.concatenate([np.empty(0, np.int64), *own])
+    places = np.repeat(np.arange(len(own), dtype=np.int32), [len(t) for t in own])
+    values = np.concatenate([np.empty(0), *(np.frombuffer(r["weights"]) for r in found)])
+    order = np.argsort(all_terms, kind="stable")
+    begins = np.searchsorted(all_terms[order], np.arange(len(terms) + 1))
     labels = np.array([r["label"] for r in found], np.int64)
     return ToxicityIndex(
-        terms, idf, np.array([r["id"] for r in found], np.int64), labels, np.array([stands_for[k] for k in labels]), weights, rate
+        terms, factors, np.array([r["id"] for r in found], np.int64), labels, np.array([stands_for[k] for k in labels]),
+        Postings(begins, places[order], values[order], len(found)), rate,
     )
 
 
