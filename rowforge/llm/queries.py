@@ -4,6 +4,8 @@ parameters. Each function takes a session and the folder holding the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from rowforge.llm.benchmark_overlap import benchmark_overlap
 from rowforge.llm.language_id import identify_language, language_profiles
 from rowforge.llm.near_duplicates import near_duplicates
 from rowforge.llm.nearest_vectors import nearest_vectors
+from rowforge.llm.piece_tokens import encode_pieces
 from rowforge.llm.repeated_passages import repeated_passages
 from rowforge.llm.secret_scan import find_secrets
 from rowforge.llm.site_boilerplate import drop_boilerplate
@@ -121,3 +124,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Count the tokens of every document and fingerprint its ids and what they decode to.
+    The vocabulary is by default the merge-type one in the folder ``TOKENIZER_DIR``."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(_table(spark, folder, "documents"), model_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "agrees",
+    )
