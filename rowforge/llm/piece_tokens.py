@@ -13,8 +13,10 @@ says whether the ids agree. The library also decodes them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
+from operator import add
 
 import pandas as pd
 import sentencepiece
@@ -26,6 +28,24 @@ from rowforge.llm.words import grouped
 SPACE = "▁"
 KNOWN_WORDS = 300_000  # a worker remembers the ids of up to twice as many words
 PLACES = 1 << 32  # more than a text has characters
+NO_PAIR = 1 << 62  # the rank of what is no piece
+SHORT = 50
+
+
+class KnownWords(dict):
+    """The ids of words met lately; others are found and remembered."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]):
+        self.find, self.older = find, {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.older.get(word) or self.find(word)
+        if len(word) <= SHORT:
+            if len(self) >= KNOWN_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class PieceCodec:
@@ -46,14 +66,30 @@ class PieceCodec:
         self.bytes = {int(p[1:-1], 16): i for i, p in enumerate(pieces) if self.library.is_byte(i)}
         inside = any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}  # those known before the last were let go
+        self.known = KnownWords(self.word_ids)
 
     def __reduce__(self):
         return PieceCodec, (self.model,)
 
     def merged(self, word: str) -> list[str]:
-        """The pieces of a word."""
+        """The pieces of a word. Short ones keep their agenda in the order of places, which
+        is quick to search; long ones keep it in a heap."""
+        return self._merged_short(word) if len(word) <= SHORT else self._merged_long(word)
+
+    def _merged_short(self, word: str) -> list[str]:
+        rank_of, parts = self.ranks.get, list(word)
+        agenda = [rank_of(pair, NO_PAIR) for pair in map(add, word, word[1:])]
+        while agenda and (best := min(agenda)) != NO_PAIR:
+            i = agenda.index(best)
+            joined = parts[i] = parts[i] + parts[i + 1]
+            del agenda[i], parts[i + 1]
+            if i:
+                agenda[i - 1] = rank_of(parts[i - 1] + joined, NO_PAIR)
+            if i < len(agenda):
+                agenda[i] = rank_of(joined + parts[i + 1], NO_PAIR)
+        return parts
+
+    def _merged_long(self, word: str) -> list[str]:
         rank_of, longest, parts = self.ranks.get, self.longest, list(word)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         parts.append("")
@@ -85,29 +121,27 @@ class PieceCodec:
                     heappush(agenda, (rank + previous) * longest + len(parts[previous]) + len(first))
         return [p for p in parts if p]
 
-    def word_ids(self, word: str) -> list[int]:
-        ids = []
-        for piece in self.merged(word):
+    def word_ids(self, word: str) -> tuple[int, ...]:
+        pieces = self.merged(word)
+        try:
+            return tuple(map(self.ids.__getitem__, pieces))
+        except KeyError:  # it has unknown characters
+            return tuple(self._with_unknown(pieces))
+
+    def _with_unknown(self, pieces: list[str]) -> Iterator[int]:
+        unknown = False
+        for piece in pieces:
             if piece in self.ids:
-                ids.append(self.ids[piece])
+                yield self.ids[piece]
             elif self.bytes:
-                ids.extend(self.bytes[b] for b in piece.encode())
-            elif ids[-1:] != [self.library.unk_id()]:  # unknown characters in a row count as one
-                ids.append(self.library.unk_id())
-        return ids
+                yield from (self.bytes[b] for b in piece.encode())
+            elif not unknown:  # unknown characters in a row count as one
+                yield self.library.unk_id()
+            unknown = piece not in self.ids
 
     def encode(self, text: str) -> list[int]:
-        ids = []
-        for word in self.words.findall(self.library.normalize(text)):
-            own = self.known.get(word)
-            if own is None:
-                own = self.older.get(word) or self.word_ids(word)
-                if len(word) <= 50:
-                    if len(self.known) >= KNOWN_WORDS:
-                        self.known, self.older = {}, self.known
-                    self.known[word] = own
-            ids += own
-        return ids
+        words = self.words.findall(self.library.normalize(text))
+        return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
