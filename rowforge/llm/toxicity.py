@@ -1,12 +1,15 @@
 """Toxicity by the nearest labelled examples.
 
-The model is an inverted index of labelled texts. Its terms are all their words and word
-beginnings. Vectors are TF-IDF with the square root of the frequency, times how telling
-the term is: its chi-squared over the examples, less where it speaks for a clean text, and
-``LEAST_TELLING`` at least, so every term counts. Similarity is the exact cosine, summed
-over the examples that each of a text's terms stands in. The ``NEIGHBOURS``
-nearest vote, weighted by closeness and by how many labelled texts each stands for,
-which makes the score an estimate of the probability of the label.
+A text's terms are its words and word beginnings, weighted by TF-IDF. Of these, vectors keep
+the terms that stand in toxic and clean examples unequally often, as a chi-squared test
+finds: the others tell what a text is about, not how it speaks. The ``NEIGHBOURS``
+examples of largest cosine vote, weighted by closeness and by how many labelled texts each
+stands for, and ``DOUBT`` votes of the average text join them, so that the score is an
+estimate of the probability of the label.
+
+The examples lie in blocks of similar ones. For each term the index holds its largest weight
+in every block, which bounds the cosines there. Blocks are read by falling bound, until none
+of the rest can hold one of the nearest; the result is that of comparing all examples.
 
 At most ``EXAMPLES`` texts of each label are indexed, chosen by a hash of their ids.
 """
@@ -15,19 +18,22 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowforge.session import stored
+
 EXAMPLES = 2000
-LEAST_TELLING = 0.001
-CLEAN_TELLING = 0.1  # share of its chi-squared that a term of clean texts counts
+UNEQUAL = 30  # chi-squared that among a million terms none reaches by chance
 PREFIXES = (3, 4, 5, 6, 7)
 NEIGHBOURS = 25
+DOUBT = 5.0
+BLOCK = 32  # examples
+KNOWN_WORDS = 300_000  # words whose terms a worker remembers
 
 _WORD = re.compile(r"\w+")
 
@@ -37,158 +43,153 @@ def word_terms(word: str) -> list[str]:
     return [word] + [word[:n] + "*" for n in PREFIXES if len(word) >= n]
 
 
-@dataclass
-class Postings:
-    """For each term, the examples it stands in and its weight there, term after term."""
-
-    begins: np.ndarray
-    places: np.ndarray
-    values: np.ndarray
-    examples: int
+class TextVectors:
+    """Turns texts into TF-IDF vectors of length 1 over chosen terms."""
 
-    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
-        """The weights of some terms in all examples."""
-        out = np.zeros((len(terms), self.examples))
-        for row, term in zip(out, terms):
-            own = slice(self.begins[term], self.begins[term + 1])
-            row[self.places[own]] = self.values[own]
-        return out
+    def __init__(self, terms: list[str], idf: np.ndarray):
+        self.terms, self.idf = {t: i for i, t in enumerate(terms)}, idf
+        self.known: dict[str, tuple[int, ...]] = {}
 
-    def cosines(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The cosine of a vector with every example."""
-        begins, ends = self.begins[terms], self.begins[terms + 1]
-        own = [slice(a, b) for a, b in zip(begins.tolist(), ends.tolist())]
-        values = np.concatenate([self.values[o] for o in own]) * np.repeat(weights, ends - begins)
-        return np.bincount(np.concatenate([self.places[o] for o in own]), values, self.examples)
-
-
-@dataclass
-class ToxicityIndex:
-    """Labelled examples by term. The last of ``factors`` is for words in no example."""
-
-    terms: dict[str, int]
-    factors: np.ndarray
-    ids: np.ndarray
-    labels: np.ndarray
-    stands_for: np.ndarray
-    weights: Postings | None
-    rate: float  # share of toxic labels, the score where there is nothing to compare
-
-    def __post_init__(self):
-        self.known: dict[str, list[int]] = {}
-
-    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The text's known terms and their weights; with the unknown ones, of length 1."""
-        found, unknown = Counter(), 0
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The text's terms, in order, and their weights."""
+        found = Counter()
         for word, n in Counter(_WORD.findall(text.lower())).items():
             own = self.known.get(word)
             if own is None:
-                if len(self.known) > 500_000:
+                if len(self.known) >= KNOWN_WORDS:
                     self.known.clear()
-                own = self.known[word] = [self.terms[t] for t in word_terms(word) if t in self.terms]
+                own = self.known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
             for term in own:
                 found[term] += n
-            unknown += 0 if own else n
-        terms = np.fromiter(sorted(found), np.int64, len(found))
-        weights = np.sqrt([found[t] for t in terms.tolist()]) * self.factors[terms]
-        return terms, weights / (np.sqrt(weights @ weights + unknown * self.factors[-1] ** 2) or 1.0)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples, ties to the first place."""
-        cosines = self.weights.cosines(terms, weights)
-        rounded = cosines.round(12)
-        least = np.partition(rounded, -k)[-k] if len(rounded) > k else -np.inf
-        places = np.flatnonzero(rounded >= least)
-        places = places[np.lexsort((places, -rounded[places]))[:k]]
-        return places, cosines[places]
+        terms = np.array(sorted(found), np.int64)
+        weights = (1 + np.log([found[t] for t in terms.tolist()])) * self.idf[terms]
+        return terms, weights / (np.linalg.norm(weights) or 1.0)
+
+
+class BlockMaxIndex:
+    """An inverted index of vectors given as (terms, weights)."""
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
+        # Vectors with the same heaviest term lie together, which keeps the bounds of most blocks low.
+        self.order = np.array(sorted(range(len(vectors)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], i)), np.int64)
+        terms = np.concatenate([np.empty(0, np.int64), *(vectors[i][0] for i in self.order)])
+        self.places = np.repeat(np.arange(len(vectors)), [len(vectors[i][0]) for i in self.order])
+        self.weights = np.concatenate([np.empty(0), *(vectors[i][1] for i in self.order)])
+        by_term = np.argsort(terms, kind="stable")
+        self.places, self.weights = self.places[by_term], self.weights[by_term]
+        n_blocks = -(-len(vectors) // BLOCK)
+        block = terms[by_term] * n_blocks + self.places // BLOCK
+        self.begins = np.searchsorted(block, np.arange(n_terms * n_blocks + 1))
+        self.largest = np.zeros(n_terms * n_blocks)
+        np.maximum.at(self.largest, block, self.weights)
+        self.largest = self.largest.reshape(n_terms, n_blocks)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of the k vectors nearest to (terms, weights), of those that
+        share a term with it; ties to the smaller number."""
+        bounds = weights @ self.largest[terms]
+        n_blocks = len(bounds)
+        numbers, cosines = np.empty(0, np.int64), np.empty(0)
+        for block in np.argsort(-bounds, kind="stable").tolist():
+            if bounds[block] <= 0 or len(numbers) == k and bounds[block] < cosines[-1] - 1e-9:
+                break
+            own = np.zeros(BLOCK)
+            for term, weight in zip(terms.tolist(), weights.tolist()):
+                at = slice(self.begins[term * n_blocks + block], self.begins[term * n_blocks + block + 1])
+                own[self.places[at] - block * BLOCK] += weight * self.weights[at]
+            found = np.flatnonzero(own)
+            numbers = np.append(numbers, self.order[found + block * BLOCK])
+            cosines = np.append(cosines, own[found].round(12))
+            best = np.lexsort((numbers, -cosines))[:k]
+            numbers, cosines = numbers[best], cosines[best]
+        return numbers, cosines
+
+
+class ToxicityIndex:
+    """Labelled examples, as (id, label, terms, weights) in the order of ids."""
+
+    def __init__(self, vectors: TextVectors, examples: list[tuple], stands_for: dict[int, float], rate: float):
+        self.vector, self.rate = vectors, rate
+        own = [(np.array(terms, np.int64), np.array(weights)) for _, _, terms, weights in examples]
+        told = [i for i, (terms, _) in enumerate(own) if len(terms)]
+        self.ids = np.array([examples[i][0] for i in told], np.int64)
+        self.labels = np.array([examples[i][1] for i in told], np.int64)
+        self.stands_for = np.array([stands_for[label] for label in self.labels.tolist()])
+        self.index = BlockMaxIndex([own[i] for i in told], len(vectors.terms))
+        # Texts without any of the terms are nearest to the examples that have none either.
+        silent = Counter(label for (_, label, *_), (terms, _) in zip(examples, own) if not len(terms))
+        total = sum(n * stands_for[label] for label, n in silent.items())
+        self.silent = silent[1] * stands_for[1] / total if silent[1] else (0.0 if total else rate)
+        self.scored: dict[bytes, tuple[float, list[int]]] = {}
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The probability of the toxic label, and the nearest examples' ids."""
-        terms, weights = self.vector(text or "")
-        if not len(terms) or not len(self.ids):
+        if not text or not _WORD.search(text):
             return self.rate, []
-        places, cosines = self.nearest(terms, weights)
-        votes = self.stands_for[places] / (0.05 + np.sqrt(np.maximum(0, 2 - 2 * cosines)))
-        return float(votes @ self.labels[places] / votes.sum()), self.ids[places[:5]].tolist()
+        terms, weights = self.vector(text)
+        if not len(terms):
+            return self.silent, []
+        key = terms.tobytes() + weights.tobytes()
+        if key not in self.scored:
+            if len(self.scored) >= KNOWN_WORDS:
+                self.scored.clear()
+            numbers, cosines = self.index.nearest(terms, weights, NEIGHBOURS)
+            votes = self.stands_for[numbers] / (0.05 + np.sqrt(np.maximum(0, 2 - 2 * cosines)))
+            score = (votes @ self.labels[numbers] + DOUBT * self.rate) / (votes.sum() + DOUBT)
+            self.scored[key] = float(score), self.ids[numbers[:5]].tolist()
+        return self.scored[key]
+
+
+def _count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        seen = {0: Counter(), 1: Counter()}
+        for text, label in zip(frame["text"], frame["label"]):
+            seen[label].update({t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)})
+        terms = list(seen[0] | seen[1])
+        yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", examples: int = EXAMPLES
 ) -> ToxicityIndex:
     """Index labelled texts. ``labels`` has ``id_col`` and a 0/1 ``label_col``; rows with
-    another label or a null id are left out, and so are null texts."""
+    another label or a null id are left out, and so are null texts. Repeated rows count
+    once; an id with both labels counts as toxic."""
     given = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).where(
         "id is not null and label in (0, 1)"
-    )
+    ).groupBy("id").agg(F.max("label").alias("label"))
     totals = {r["label"]: r["count"] for r in given.groupBy("label").count().collect()}
-    chosen = given.where("label = 1").orderBy(F.xxhash64("id"), "id").limit(examples).union(
-        given.where("label = 0").orderBy(F.xxhash64("id"), "id").limit(examples)
-    ).dropDuplicates(["id"])
-    # At most 2 x examples ids, so every task can hold them.
+    rate = totals.get(1, 0) / max(sum(totals.values()), 1)
+    chosen = [given.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(examples) for label in (0, 1)]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    texts = texts.join(F.broadcast(chosen), "id")
-
-    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = {0: Counter(), 1: Counter()}
-        for frame in frames:
-            for text, label in zip(frame["text"], frame["label"]):
-                seen[label].update({t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)})
-        terms = list(seen[0] | seen[1])
-        yield pd.DataFrame({"term": pd.Series(terms, dtype=object), "n0": [seen[0][t] for t in terms], "n1": [seen[1][t] for t in terms]})
-
+    # At most 2 x examples ids, so every task can hold them.
+    texts = stored(texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").dropDuplicates(["id"]), "toxicity-examples")
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
-    n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
-    # The examples are bounded, and so are their terms.
-    rows = texts.mapInPandas(counted, "term string, n0 long, n1 long").groupBy("term").agg(
-        F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
-    ).orderBy("term").collect()
-    terms = {r["term"]: i for i, r in enumerate(rows)}
-    factors = _factors(np.array([r["n0"] for r in rows] + [0.0]), np.array([r["n1"] for r in rows] + [0.0]), n0, n1)
-    empty = ToxicityIndex(terms, factors, *(np.empty(0) for _ in range(3)), None, 0.0)
-    shared = docs.sparkSession.sparkContext.broadcast(empty)
-
-    def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            own = [shared.value.vector(text) for text in frame["text"]]
-            yield pd.DataFrame({
-                "id": frame["id"], "label": frame["label"],
-                "terms": [t.tobytes() for t, _ in own], "weights": [w.tobytes() for _, w in own],
-            })
-
-    found = texts.mapInPandas(vectors, "id long, label int, terms binary, weights binary").collect()
-    rate = totals.get(1, 0) / max(sum(totals.values()), 1)
-    return _index(found, terms, factors, {k: totals[k] / max(sizes.get(k, 0), 1) for k in totals}, rate)
-
-
-def _factors(in_clean: np.ndarray, in_toxic: np.ndarray, clean: int, toxic: int) -> np.ndarray:
-    """IDF times telling-ness of terms, by how many clean and toxic examples they stand in."""
-    both, total = in_clean + in_toxic, clean + toxic
-    apart = in_toxic * clean - in_clean * toxic
-    below = both * (total - both) * float(clean * toxic)
-    share = np.divide(apart**2, below, out=np.zeros(len(both)), where=below > 0)  # chi-squared / total
-    telling = share * np.where(apart > 0, 1.0, CLEAN_TELLING) + LEAST_TELLING
-    return (np.log((1 + total) / (1 + both)) + 1) * telling
-
-
-def _index(found: Iterable, terms: dict[str, int], factors: np.ndarray, stands_for: dict[int, float], rate: float) -> ToxicityIndex:
-    found = sorted((r for r in found if r["terms"]), key=lambda r: r["id"])
-    own = [np.frombuffer(r["terms"], np.int64) for r in found]
-    all_terms = np.concatenate([np.empty(0, np.int64), *own])
-    places = np.repeat(np.arange(len(own), dtype=np.int32), [len(t) for t in own])
-    values = np.concatenate([np.empty(0), *(np.frombuffer(r["weights"]) for r in found)])
-    order = np.argsort(all_terms, kind="stable")
-    begins = np.searchsorted(all_terms[order], np.arange(len(terms) + 1))
-    labels = np.array([r["label"] for r in found], np.int64)
-    return ToxicityIndex(
-        terms, factors, np.array([r["id"] for r in found], np.int64), labels, np.array([stands_for[k] for k in labels]),
-        Postings(begins, places[order], values[order], len(found)), rate,
+    clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
+    counts = texts.mapInPandas(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.sum(F.col("clean") + F.col("toxic")).cast("double").alias("both")
     )
+    apart = F.col("toxic") * float(clean) - F.col("clean") * float(toxic)
+    square = (clean + toxic) * apart * apart / (F.col("both") * (clean + toxic - F.col("both")) * float(clean * toxic))
+    telling = counts.where((F.col("both") < clean + toxic) & F.lit(clean * toxic > 0)).where(square > UNEQUAL).orderBy("term").collect()
+    idf = np.log((1 + clean + toxic) / (1 + np.array([r["both"] for r in telling]))) + 1
+    stands_for = {label: totals[label] / max(sizes.get(label, 0), 1) for label in totals}
+    vectors = TextVectors([r["term"] for r in telling], idf)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
+    @F.pandas_udf("terms array<long>, weights array<double>")
+    def vector(batch: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value(text) for text in batch], columns=["terms", "weights"])
+
+    rows = texts.select("id", "label", vector("text").alias("vector")).select("id", "label", "vector.*").collect()
+    return ToxicityIndex(vectors, sorted(rows, key=lambda r: r["id"]), stands_for, rate)
 
 
 def score_toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``id_col``, ``score`` (0 to 1, the probability of the toxic
     label) and ``evidence`` (ids of the nearest examples). A text without words, or null,
-    gets the share of toxic labels; so does every text when there are no examples."""
+    gets the share of toxic labels; so does every text when there are no examples. Repeated
+    rows are each returned, with equal scores."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<long>")
