@@ -52,7 +52,7 @@ def drop_boilerplate(
     dropped_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each site taken out of ``text_col``; all
-    rows and other columns stay. ``dropped_col`` adds the number of lines taken out.
+    rows and other columns stay. ``dropped_col`` adds the number of lines taken out, in place of a column of that name.
 
     A page without any other line stays as it is: it is a copy of other pages, which is
     for deduplication to judge, not a page in a frame.
@@ -67,7 +67,7 @@ def drop_boilerplate(
     has_own = F.exists("_boilerplate.kept", lambda line: _key(line).isNotNull())
     changed = has_own & (F.size("_boilerplate.kept") < F.col("_boilerplate.n"))
     text = F.when(changed, F.array_join("_boilerplate.kept", "\n")).otherwise(docs[text_col])
-    columns = [text.alias(c) if c == text_col else docs[c] for c in docs.columns]
+    columns = [text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != dropped_col]
     if dropped_col:
         dropped = F.when(changed, F.col("_boilerplate.n") - F.size("_boilerplate.kept")).otherwise(0)
         columns.append(dropped.cast("long").alias(dropped_col))

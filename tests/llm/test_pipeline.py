@@ -24,7 +24,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     bad = [(None, _text(rng, 60) + " " + " ".join(INSULTS * 2)), (None, f"{_text(rng, 9)} {leak} {_text(rng, 9)}")]
     rows = texts + clean * 2 + bad + [(i, copied) for i in (950, 951, 952)] + [(960, None), (961, "")]
     docs = spark.createDataFrame([(i, t, "xx", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
-    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = docs.selectExpr("*", "'clash' copies")
+    docs.selectExpr("*", "'clash' copy").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, i % 4 == 0) for i in range(300)], "doc_id long, toxic boolean").selectExpr(
         "doc_id", "cast(toxic as int) toxic"
     ).write.parquet(f"{tmp_path}/labels.parquet")
