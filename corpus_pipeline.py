@@ -61,11 +61,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as its source's target asks: a row for each copy,
-    numbered by ``copy`` from 1."""
-    chosen = mix_sources(_by_row(docs)).where("copies > 0").select(F.col("doc_id").alias("_taken"), "copies")
-    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    numbered by ``copy`` from 1. A column that had this name before is replaced."""
+    chosen = mix_sources(_by_row(docs)).where("copies > 0").select(F.col("doc_id").alias("_taken"), F.col("copies").alias("_copies"))
     taken = docs.join(chosen.dropDuplicates(["_taken"]), _row() == F.col("_taken"))
-    return taken.select(*(docs[c] for c in docs.columns), copies)
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy")
+    return taken.select(*(c for c in docs.columns if c != "copy"), copies)
 
 
 STAGES = [
