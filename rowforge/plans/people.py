@@ -16,8 +16,8 @@ PROFESSION_RANKS = 3  # professions after the third are dropped
 KNOWN_FOR_CAP = 4  # known-for titles after the fourth are dropped
 
 
-def profession_triples(names: DataFrame, compat: bool = False) -> DataFrame:
-    """Distinct (nconst, item, rank) for the first three profession items.
+def profession_triples(names: DataFrame, compat: bool = False, ranks: int = PROFESSION_RANKS) -> DataFrame:
+    """Distinct (nconst, item, rank) for the first ``ranks`` profession items.
 
     Null, ``\\N`` and empty values give none; with ``compat`` only null and
     empty do, so ``\\N`` becomes an item like the legacy build made it."""
@@ -26,7 +26,7 @@ def profession_triples(names: DataFrame, compat: bool = False) -> DataFrame:
     else:
         keep = is_present("primaryProfession")
     return ranked_items(
-        names.filter(keep), ["nconst"], "primaryProfession", PROFESSION_RANKS,
+        names.filter(keep), ["nconst"], "primaryProfession", ranks,
         "profession_name", "profession_rank",
     ).distinct()
 
@@ -90,9 +90,9 @@ def person_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_person(staged(spark, data_dir, "name_basics"))
 
 
-def person_known_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person-to-title known-for bridge."""
-    return build_person_known_for(staged(spark, data_dir, "name_basics"))
+def person_known_for(spark: SparkSession, data_dir: str, cap: int = KNOWN_FOR_CAP) -> DataFrame:
+    """Person-to-title known-for bridge with the first ``cap`` titles of each person."""
+    return build_person_known_for(staged(spark, data_dir, "name_basics"), cap)
 
 
 # --- reference SQL (DuckDB over the raw tables) ------------------------------------

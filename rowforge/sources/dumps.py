@@ -95,14 +95,15 @@ def scan_tsv_gz(spark: SparkSession, paths, name: str) -> DataFrame:
     """Read gzipped dump files as delivered: a header line, tabs, no quoting.
 
     Fields bind by position to the dump's schema, all as strings. Quotes, backslashes
-    and spaces are data, and an empty field is the empty string; so lines are read as
-    text and cut at the tabs. The first line of each file is no row. Missing fields at
-    a line's end are null. Gzip is not splittable, so the result is repartitioned to
-    spread later stages.
+    and spaces are data, and an empty field is the empty string; so lines are read whole
+    and cut at the tabs. The first line of each file is no row, whatever it says, and
+    neither is a blank one. Missing fields at a line's end are null. Gzip is not
+    splittable, so the result is repartitioned to spread later stages.
     """
     spec = DUMPS[name]
-    header = "\t".join(spec.columns)
-    lines = spark.read.option("lineSep", "\n").text(paths).where(F.col("value") != header)
+    # No line holds a line break, so the reader finds one field in each and only drops the header.
+    whole = spark.read.options(sep="\r\n", quote="", lineSep="\n", header=True, enforceSchema=True, maxCharsPerColumn=-1)
+    lines = whole.schema("value string").csv(paths)
     fields = F.split(F.regexp_replace("value", r"\r\z", ""), "\t")
     df = lines.select(*(F.get(fields, i).alias(c) for i, c in enumerate(spec.columns)))
     return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -28,6 +28,16 @@ def test_gzipped_tsv_reads_back(spark, odd, tmp_path):
     assert any(r.primaryTitle.startswith('"') for r in back) == any(r.primaryTitle.startswith('"') for r in rows)
 
 
+def test_first_line_of_a_dump_file_is_no_row(spark, tmp_path):
+    # Made-up ratings under headers of other names and with other line ends.
+    files = {"a": "title\trating\tvotes\r\ntt1\t1.0\t5\r\n", "b": "tconst\taverageRating\tnumVotes\ntt2\t\t\"6\\\n tt3 \n", "c": "x\n"}
+    for name, text in files.items():
+        with gzip.open(f"{tmp_path}/{name}.tsv.gz", "wt", encoding="utf-8", newline="") as f:
+            f.write(text)
+    rows = {tuple(r) for r in scan_tsv_gz(spark, str(tmp_path), "title_ratings").collect()}
+    assert rows == {("tt1", "1.0", "5"), ("tt2", "", '"6\\'), (" tt3 ", None, None)}
+
+
 def test_catalogue_csv_reads_back(spark, sf001, tmp_path):
     out = os.path.join(str(tmp_path), "books")
     written = C.scrape_book_catalogue(spark, sf001, out_path=out).collect()

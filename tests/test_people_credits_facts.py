@@ -27,3 +27,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, query, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(query(spark, path), duck_for(path).execute(sql).fetchall())
+
+
+def test_known_for_cap(spark):
+    from rowforge.plans.people import build_person_known_for
+
+    names = spark.createDataFrame([("nm1", "tt1,tt2,tt3,tt4,tt5")], "nconst string, knownForTitles string")
+    assert [build_person_known_for(names, cap).count() for cap in (2, 4, 9)] == [2, 4, 5]
