@@ -25,11 +25,28 @@ LOOSE_REAL_PATTERN = (
 )
 
 
-def _cell_pattern(delim: str) -> str:
+def regex_char(character: str) -> str:
+    """A delimiter or quote as it is written in a pattern."""
+    return "\\t" if character == "\t" else "\\" + character
+
+
+def _cell_pattern(delim: str, quote: str = '"') -> str:
     """One cell with the delimiter in front of it: a quoted one that ends at the next
     delimiter, else everything up to there. Possessive, so long cells cost no stack."""
-    d = "\\t" if delim == "\t" else "\\" + delim
-    return f'{d}("(?:[^"]++|"")*+"(?={d}|\\z)|[^{d}]*+)'
+    d, q = regex_char(delim), regex_char(quote)
+    return f"{d}({q}(?:[^{q}]++|{q}{q})*+{q}(?={d}|\\z)|[^{d}]*+)"
+
+
+def _unquoted(cell: Column, quote: str = '"') -> Column:
+    quoted = (F.length(cell) >= 2) & cell.startswith(quote) & cell.endswith(quote)
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(quoted, F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(cell)
+
+
+def split_quoted(record, delimiter: str, quote: str) -> Column:
+    """``split_csv`` with a known delimiter and any quote; cells may hold line breaks."""
+    cells = F.regexp_extract_all(F.concat(F.lit(delimiter), as_col(record)), F.lit(_cell_pattern(delimiter, quote)), 1)
+    return F.transform(cells, lambda cell: _unquoted(cell, quote))
 
 
 def split_csv(line, delim) -> Column:
@@ -42,12 +59,7 @@ def split_csv(line, delim) -> Column:
     for d in DELIMITERS[1:]:
         raw = raw.when(delim == d, F.regexp_extract_all(line, F.lit(_cell_pattern(d)), 1))
 
-    def unquote(cell):
-        quoted = (F.length(cell) >= 2) & cell.startswith('"') & cell.endswith('"')
-        inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    return F.transform(raw, unquote)
+    return F.transform(raw, lambda cell: _unquoted(cell))
 
 
 def split_plain(line, delim) -> Column:

@@ -30,7 +30,7 @@ from rowforge.functions import cells as C
 from rowforge.operators.keys import number_rows_within
 from rowforge.session import stored, work_dir
 from rowforge.sources.dumps import read_table
-from rowforge.sources.sinks import write_partitions
+from rowforge.sources.sinks import partition_folder, write_partitions, write_tables
 
 SNIFF_LINES = 10
 SAMPLE_STEP = 10
@@ -390,23 +390,28 @@ def load_summary(typed: DataFrame, types: DataFrame, records: DataFrame) -> Data
     )
 
 
-def _tables_without_rows(typed: DataFrame, tables: str) -> list[str]:
-    """Stored tables of the files being loaded that get no rows this time, such as the
-    error table of a file that has been corrected."""
-    spark = typed.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(tables)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not system.exists(path):
-        return []
-    stored = [f.getPath().getName().partition("=")[2] for f in system.listStatus(path) if f.isDirectory()]
-    stored = spark.createDataFrame([(name,) for name in stored if name], "name string")
-    loaded = typed.groupBy(table_name("file_name").alias("table")).agg(
+def _empty_tables(typed: DataFrame, specs: dict[str, list], load_date: str, tables: str) -> dict[str, DataFrame]:
+    """Tables of the loaded files that get no rows, such as the error table of a clean
+    file, by the path where they belong."""
+    counts = typed.groupBy("spec_id", table_name("file_name").alias("table")).agg(
         F.count_if(F.col("error_message").isNull()).alias("good"), F.count_if(F.col("error_message").isNotNull()).alias("bad")
     )
-    without = loaded.where("good = 0").select(F.col("table").alias("name")).union(
-        loaded.where("bad = 0").select(F.concat("table", F.lit("_ERROR")).alias("name"))
-    )
-    return [r["name"] for r in stored.join(without, "name", "left_semi").collect()]
+    none = typed.limit(0)
+    out = {}
+    for r in counts.where("good = 0 or bad = 0").collect():  # at most one short row for each file
+        for n, build, suffix in ((r["good"], typed_tables, ""), (r["bad"], error_tables, "_ERROR")):
+            if n == 0:
+                out[f"{tables}/{partition_folder('table_name', r['table'] + suffix)}"] = build(none, specs[r["spec_id"]], load_date).drop("table_name")
+    return out
+
+
+def refuse_shared_tables(files: DataFrame) -> None:
+    """Stop if two of the files (``file_name``) would become one table."""
+    shared = files.select("file_name").distinct().groupBy(table_name("file_name").alias("name")).agg(
+        F.count("*").alias("n"), F.min("file_name").alias("a"), F.max("file_name").alias("b")
+    ).where("n > 1").first()
+    if shared:
+        raise ValueError(f"{shared['a']} and {shared['b']} would both become the table {shared['name']}")
 
 
 def load_files(lines: DataFrame, out_dir: str, load_date: str, step: int = SAMPLE_STEP,
@@ -414,38 +419,35 @@ def load_files(lines: DataFrame, out_dir: str, load_date: str, step: int = SAMPL
     """Load the files whose lines are given: one typed table and one error
     table per file, ``<out_dir>/tables/table_name=<NAME>`` and
     ``.../table_name=<NAME>_ERROR``. Returns the per-file summary, read back
-    from what was written.
-
-    Files with the same column names and types are written by one job, as
-    partitions of one dataset, so the number of jobs follows the number of
-    distinct schemas, not of files; only those schemas reach the driver.
-    Partitions are overwritten dynamically, so a rerun replaces exactly the
-    tables of the files it loads."""
-    spark = lines.sparkSession
-    shared = lines.select("file_name").distinct().groupBy(table_name("file_name").alias("name")).agg(
-        F.count("*").alias("n"), F.min("file_name").alias("a"), F.max("file_name").alias("b")
-    ).where("n > 1").first()
-    if shared:
-        raise ValueError(f"{shared['a']} and {shared['b']} would both become the table {shared['name']}")
+    from what was written."""
+    refuse_shared_tables(lines)
     loader = Loader(lines, step=step, first=first)
-    specs = stored(file_specs(loader.types).withColumn("spec_id", F.sha2("spec", 256)), "schemas")
+    return write_loaded(loader.records, loader.types, out_dir, load_date)
+
+
+def write_loaded(records: DataFrame, types: DataFrame, out_dir: str, load_date: str) -> DataFrame:
+    """Write the typed and the error table of every file, and return the per-file summary.
+
+    Files with the same column names and types are written by one job, as partitions of
+    one dataset; only those schemas reach the driver. Tables without rows, such as the
+    error tables of clean files, each take a short job of their own. Partitions are
+    overwritten dynamically, so a rerun replaces exactly the tables of the files it loads."""
+    spark = records.sparkSession
+    specs = stored(file_specs(types).withColumn("spec_id", F.sha2("spec", 256)), "schemas")
     work = os.path.join(out_dir, "_typed_records")
-    loader.typed().join(specs, "file_name").select(
+    typed_records(records, types).join(specs, "file_name").select(
         "spec_id", "file_name", "source_row_id", "cells", "error_message"
     ).write.mode("overwrite").partitionBy("spec_id").parquet(work)
-    typed = spark.read.parquet(work)
+    typed = spark.read.schema("file_name string, source_row_id long, cells array<string>, error_message string, spec_id string").parquet(work)
     tables = os.path.join(out_dir, "tables")
-    outdated = _tables_without_rows(typed, tables)
+    columns = {r["spec_id"]: json.loads(r["spec"]) for r in specs.select("spec_id", "spec").distinct().collect()}
     parts = []
-    for r in specs.select("spec_id", "spec").distinct().collect():
-        cols = json.loads(r["spec"])
-        rows = typed.filter(F.col("spec_id") == r["spec_id"])
+    for spec_id, cols in columns.items():
+        rows = typed.filter(F.col("spec_id") == spec_id)
         parts += [typed_tables(rows, cols, load_date), error_tables(rows, cols, load_date)]
     write_partitions(parts, tables, "table_name")
-    for name in outdated:
-        folder = f"{tables}/table_name={name}"
-        spark.read.parquet(folder).limit(0).write.mode("overwrite").parquet(folder)
-    return load_summary(typed, loader.types, typed.select("file_name"))
+    write_tables(_empty_tables(typed, columns, load_date, tables))
+    return load_summary(typed, types, typed.select("file_name"))
 
 
 def load_paths(spark: SparkSession, paths, out_dir: str, load_date: str | None = None) -> DataFrame:
@@ -517,15 +519,18 @@ names AS (
   UNION ALL
   SELECT file_name, CAST(i AS INTEGER), 'Column_' || i FROM dialects, range(1, width + 1) r(i) WHERE NOT has_header)"""
 
-_SQL_RECORDS = """,
-records AS (
-  SELECT l.file_name, row_number() OVER (PARTITION BY l.file_name ORDER BY l.line_no) AS source_row_id,
-         list_transform(regexp_extract_all(d.delimiter || l.line, CASE d.delimiter
+# Needs a line l and its file's dialect d.
+SPLIT_LINE_SQL = """list_transform(regexp_extract_all(d.delimiter || l.line, CASE d.delimiter
                WHEN ',' THEN ',("(?:[^"]|"")*"|[^,]*)'
                WHEN ';' THEN ';("(?:[^"]|"")*"|[^;]*)'
                ELSE '\\t("(?:[^"]|"")*"|[^\\t]*)' END, 1),
            lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"')
-                     THEN replace(substr(c, 2, length(c) - 2), '""', '"') ELSE c END) AS cells
+                     THEN replace(substr(c, 2, length(c) - 2), '""', '"') ELSE c END)"""
+
+_SQL_RECORDS = """,
+records AS (
+  SELECT l.file_name, row_number() OVER (PARTITION BY l.file_name ORDER BY l.line_no) AS source_row_id,
+         """ + SPLIT_LINE_SQL + """ AS cells
   FROM lines l JOIN dialects d USING (file_name)
   WHERE l.line <> '' AND NOT (d.has_header AND l.line_no = 1))"""
 
