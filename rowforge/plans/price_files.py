@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,23 @@ def sample_records(records: DataFrame, step: int = SAMPLE_STEP, first: int = SAM
     return records.filter((F.pmod(k, F.lit(step)) == 0) & (k < first))
 
 
+def first_lines(lines: DataFrame, n: int) -> DataFrame:
+    """The beginning of each file, with at least its first ``n`` lines that aren't empty. Only
+    files with many empty lines there are read further, twice as far each time."""
+    limit = n
+    while True:
+        head = lines.where(F.col("line_no") <= limit)
+        filled = head.groupBy("file_name").agg(F.max("line_no").alias("last"), F.count_if(F.col("line") != "").alias("filled"))
+        if filled.where((F.col("last") == limit) & (F.col("filled") < n)).isEmpty():
+            return head
+        limit *= 2
+
+
+def sample_of(lines: DataFrame, dialects: DataFrame, step: int = SAMPLE_STEP, first: int = SAMPLE_FIRST) -> DataFrame:
+    """``sample_records`` of the files' lines, of which only the first are read and numbered."""
+    return sample_records(split_records(first_lines(lines, first + 1), dialects), step, first)
+
+
 def _with_width(records: DataFrame, dialects: DataFrame) -> DataFrame:
     return records.join(dialects.select("file_name", "width"), "file_name")
 
@@ -220,8 +238,12 @@ class Loader:
         self.lines = lines.select("file_name", "line_no", "line")
         self.dialects = detect_dialects(self.lines)
         self.names = header_names(self.lines, self.dialects)
-        self.records = split_records(self.lines, self.dialects)
-        self.types = stored(column_types(self.records, self.dialects, self.names, compat, step, first), "column-types")
+        sample = sample_of(self.lines, self.dialects, step, first)
+        self.types = stored(vote_types(type_histogram(cell_types(sample, self.dialects, self.names, compat)), self.names), "column-types")
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return split_records(self.lines, self.dialects)
 
     def typed(self) -> DataFrame:
         return typed_records(self.records, self.types)
@@ -252,7 +274,8 @@ def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sample_records(spark: SparkSession, data_dir: str, step: int = SAMPLE_STEP,
                        first: int = SAMPLE_FIRST) -> DataFrame:
     """The systematic sample of records that votes on column types."""
-    return sample_records(csv_records(spark, data_dir), step, first)
+    lines = price_file_lines(spark, data_dir)
+    return sample_of(lines, detect_dialects(lines), step, first)
 
 
 def csv_cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +289,7 @@ def csv_type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled cell types counted per file and column."""
     lines = price_file_lines(spark, data_dir)
     d = detect_dialects(lines)
-    return type_histogram(cell_types(sample_records(split_records(lines, d)), d, header_names(lines, d)))
+    return type_histogram(cell_types(sample_of(lines, d), d, header_names(lines, d)))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,3 +158,15 @@ def test_written_tables_per_file(spark, odd, tmp_path):
     assert again == {k: (v.rows_loaded, v.rows_rejected) for k, v in summary.items()}
     for name, s in summary.items():
         assert spark.read.parquet(os.path.join(out, "tables", f"table_name={name}")).count() == s.rows_loaded
+
+
+def test_sample_reads_only_the_beginning(spark):
+    from rowforge.plans.price_files import first_lines, sample_of
+
+    # Made-up lines; file b begins with many empty ones.
+    long = spark.range(1, 50_001).selectExpr("'a' file_name", "id line_no", "concat('x,', id) line")
+    sparse = spark.range(1, 5_001).selectExpr("'b' file_name", "id line_no", "if(id % 40 = 0, concat('y,', id), '') line")
+    assert first_lines(long, 101).count() == 101
+    dialects = spark.createDataFrame([("a", ",", False), ("b", ",", False)], "file_name string, delimiter string, has_header boolean")
+    found = {(r.file_name, r.source_row_id): r.cells[1] for r in sample_of(long.union(sparse), dialects, 10, 100).collect()}
+    assert found == {("a", i): str(i) for i in range(1, 100, 10)} | {("b", i): str(40 * i) for i in range(1, 100, 10)}
