@@ -22,12 +22,16 @@ def lookup_key(
 
     ``condition`` is an extra predicate on the fact row that must hold for the
     id to be attached; rows failing it stay, with a null id. Spark ships a small
-    dimension to every task; for a large one both sides are shuffled on the label, and
-    adaptive execution splits frequent labels, null among them.
+    dimension to every task; for a large one both sides are shuffled on the label. Rows
+    without a label, often most of them, are then dealt to all tasks by their other
+    values, and adaptive execution splits frequent labels.
     """
     out_col = out_col or dim_id_col
-    d = dim.select(F.col(dim_name_col).alias("_lk_name"), F.col(dim_id_col).alias("_lk_id"))
-    on = F.col(fact_col) == F.col("_lk_name")
+    d = dim.where(F.col(dim_name_col).isNotNull()).select(
+        F.concat(F.lit("="), F.col(dim_name_col)).alias("_lk_name"), F.col(dim_id_col).alias("_lk_id"))
+    # The sign before a label keeps it apart from what stands in for a missing one.
+    missing = F.concat(F.lit("?"), F.xxhash64(*(F.col(c) for c in fact.columns)).cast("string"))
+    on = F.coalesce(F.concat(F.lit("="), F.col(fact_col)), missing) == F.col("_lk_name")
     if condition is not None:
         on = on & condition
     return fact.join(d, on, "left").drop("_lk_name").withColumnRenamed("_lk_id", out_col)

@@ -64,3 +64,17 @@ def test_dimension_by_frequency_breaks_ties_by_name(spark):
     values = spark.createDataFrame([(v,) for v in "bbaaccc"], "name string")
     out = {r.name: r.id for r in keys.dimension_by_frequency(values, "name", "id").collect()}
     assert out == {"c": 1, "a": 2, "b": 3}
+
+
+def test_rows_without_a_label_spread_over_tasks(spark, without_broadcasts):
+    fact = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, F.concat(F.lit("?"), F.col("id") % 50)).alias("label"))
+    dim = spark.range(50).select(F.concat(F.lit("?"), F.col("id")).alias("name"), F.col("id").alias("key")).union(
+        spark.createDataFrame([(None, -1)], "name string, key long"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = relational.lookup_key(fact, dim, "label", "name", "key").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(found) == 20_000 and all(r.key == (None if r.label is None else r.id % 50) for r in found)
+    tasks = Counter(r.task for r in found if r.label is None)
+    assert max(tasks.values()) < 2 * 18_000 / len(tasks) and len(tasks) > 1
