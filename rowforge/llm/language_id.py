@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 512
-LETTERS = 4096  # letters beyond the first 4,096 code points share vectors with these
+LETTERS = 4096  # vectors; 0 is for what is no letter, and letters 4,095 code points apart share one
 UNKNOWN = "und"
 GROUP_CHARS = 200_000  # texts encoded together; bounds the numpy work arrays
 
@@ -26,7 +26,7 @@ GROUP_CHARS = 200_000  # texts encoded together; bounds the numpy work arrays
 @cache
 def _letter_table() -> np.ndarray:
     """Code point -> letter number, 0 for anything that is no letter."""
-    table = np.arange(0x110000, dtype=np.uint64) % LETTERS
+    table = np.arange(0x110000, dtype=np.uint64) % (LETTERS - 1) + 1
     table[[not chr(i).isalpha() for i in range(0x110000)]] = 0
     return table
 
