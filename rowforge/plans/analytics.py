@@ -11,17 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowforge.functions.columns import MISSING, digits_to_long, prefixed_id
 from rowforge.plans import credits, facts, people, titles
 from rowforge.plans.people import PERSON_PROFESSION_CTE, PROFESSION_DIM_CTE, TRIPLES_CTE
 from rowforge.sources.dumps import STAGED_SQL, sql_id, staged
 
 
-def _genres(spark, data_dir):
-    basics = staged(spark, data_dir, "title_basics")
-    dim = titles.build_genre_dim(basics)
-    return basics, dim, titles.build_title_genre(basics, dim)
-
-
 def _credits(spark, data_dir):
     p = staged(spark, data_dir, "title_principals")
     category = credits.build_principal_category_dim(p)
@@ -30,20 +25,21 @@ def _credits(spark, data_dir):
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: rated titles, total votes, mean and vote-weighted mean rating."""
-    _, dim, bridge = _genres(spark, data_dir)
+    basics = staged(spark, data_dir, "title_basics")
     ratings = facts.build_rating(staged(spark, data_dir, "title_ratings"))
-    rated = bridge.join(ratings, "title_id")
+    rated = titles.title_genre_names(basics).join(ratings, "title_id")
     weighted = F.when(
         F.col("average_rating").isNotNull() & F.col("number_of_votes").isNotNull(),
         F.col("average_rating") * F.col("number_of_votes"),
     )
-    per_genre = rated.groupBy("genre_id").agg(
+    per_genre = rated.groupBy("genre_name").agg(
         F.countDistinct("title_id").alias("rated_titles"),
         F.sum("number_of_votes").alias("total_votes"),
         F.avg("average_rating").alias("mean_rating"),
         F.try_divide(F.sum(weighted), F.sum("number_of_votes")).alias("weighted_rating"),
     )
-    return dim.join(per_genre, "genre_id", "left").select(
+    genres = titles.genre_names(basics).filter(F.col("genre_name") != MISSING).select("genre_name").distinct()
+    return genres.join(per_genre, "genre_name", "left").select(
         "genre_name",
         F.coalesce("rated_titles", F.lit(0)).cast("long").alias("rated_titles"),
         F.coalesce("total_votes", F.lit(0)).cast("long").alias("total_votes"),
@@ -55,38 +51,30 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_titles_per_genre(spark: SparkSession, data_dir: str, k: int = 10, min_votes: int = 100) -> DataFrame:
     """The k best-rated titles of each genre among titles with at least
     ``min_votes`` votes (rating desc, votes desc, title id)."""
-    basics, dim, bridge = _genres(spark, data_dir)
+    basics = staged(spark, data_dir, "title_basics")
     ratings = facts.build_rating(staged(spark, data_dir, "title_ratings")).filter(
         F.col("number_of_votes") >= min_votes
     )
-    title = titles.build_title(basics, titles.build_title_type_dim(basics)).select("title_id", "primary_title")
-    ranked = bridge.join(ratings, "title_id").withColumn(
+    title = basics.select(prefixed_id("tconst").alias("title_id"), F.col("primaryTitle").alias("primary_title"))
+    ranked = titles.title_genre_names(basics).join(ratings, "title_id").withColumn(
         "rank",
         F.row_number().over(
-            Window.partitionBy("genre_id").orderBy(
+            Window.partitionBy("genre_name").orderBy(
                 F.col("average_rating").desc_nulls_last(), F.col("number_of_votes").desc_nulls_last(),
                 F.col("title_id").asc(),
             )
         ),
     ).filter(F.col("rank") <= k)
-    return (
-        ranked.join(dim, "genre_id")
-        .join(title, "title_id", "left")
-        .select("genre_name", F.col("rank").cast("int"), "title_id", "primary_title", "average_rating",
-                "number_of_votes")
-    )
+    return ranked.join(title, "title_id", "left").select(
+        "genre_name", F.col("rank").cast("int"), "title_id", "primary_title", "average_rating", "number_of_votes")
 
 
 def titles_per_decade_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles by decade of first release and title type."""
-    basics = staged(spark, data_dir, "title_basics")
-    types = titles.build_title_type_dim(basics)
-    title = titles.build_title(basics, types)
-    decade = (F.col("start_year") - F.pmod(F.col("start_year"), F.lit(10))).alias("decade")
-    counts = title.groupBy(decade, "type_id").agg(F.count(F.lit(1)).alias("titles"))
-    return counts.join(types, "type_id", "left").groupBy("decade", "type_name").agg(
-        F.sum("titles").cast("long").alias("titles")
-    )
+    year = digits_to_long("startYear")
+    rows = staged(spark, data_dir, "title_basics").filter(prefixed_id("tconst").isNotNull())
+    return rows.groupBy((year - F.pmod(year, F.lit(10))).alias("decade"), F.col("titleType").alias("type_name")).agg(
+        F.count(F.lit(1)).alias("titles"))
 
 
 def series_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Collaboration analytics over credits: frequent collaborator pairs, degrees
-of separation and connected groups of people."""
+of separation, connected groups of people and how central each person is."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowforge.functions.columns import prefixed_id
 from rowforge.operators.graph import bfs_distances, shared_group_components
+from rowforge.operators.influence import shared_group_influence
 from rowforge.operators.overlap import pairs_sharing
 from rowforge.plans import credits
 from rowforge.sources.dumps import STAGED_SQL, staged
@@ -37,6 +38,11 @@ def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comp.join(sizes, "component_id").select("person_id", "component_id", "component_size")
 
 
+def people_influence(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """How central each person is in the network of shared titles; 1 is the mean."""
+    return shared_group_influence(person_titles(spark, data_dir), "person_id", "title_id", damping)
+
+
 # --- reference SQL (DuckDB over the raw tables) ------------------------------------
 
 

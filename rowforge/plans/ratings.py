@@ -21,7 +21,7 @@ from rowforge.functions.columns import digits_to_long, prefixed_id
 from rowforge.plans.facts import to_double
 from rowforge.session import work_dir
 from rowforge.sources.dumps import STAGED_SQL, read_table, sql_digits, sql_id, staged
-from rowforge.sources.keyed_table import last_version, merge_rows, read_rows
+from rowforge.sources.batches import append_rows, read_batches
 
 CURRENT_COLUMNS = ("title_id", "average_rating", "number_of_votes", "as_of")
 CURRENT_SCHEMA = T.StructType([
@@ -89,29 +89,26 @@ def base_ratings(ratings: DataFrame) -> DataFrame:
     ).filter(F.col("title_id").isNotNull())
 
 
-def store_current_ratings(new: DataFrame, table_dir: str, version: int) -> None:
-    """Merge rows shaped like the current table into the one stored in ``table_dir``."""
-    def merge(stored_rows: DataFrame, rows: DataFrame) -> DataFrame:
-        return merge_current_ratings(stored_rows.unionByName(rows.filter(F.col("as_of").isNull())),
-                                     rows.filter(F.col("as_of").isNotNull()).withColumnRenamed("as_of", "dump_date"))
-
-    merge_rows(new, table_dir, CURRENT_SCHEMA, "title_id", merge, version)
+def newest_ratings(rows: DataFrame) -> DataFrame:
+    """The winning row of each title among ``rows`` shaped like the current table."""
+    dated = F.col("as_of").isNotNull()
+    return merge_current_ratings(rows.filter(~dated), rows.filter(dated).withColumnRenamed("as_of", "dump_date"))
 
 
 def upsert_current_ratings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the rating deliveries into the current-ratings table stored in ``table_dir``
     (a fresh work folder by default) and return it.
 
-    A new table starts from the staged title ratings; a later run only rewrites the parts
-    that hold delivered titles. Deliveries merged before change nothing, so a stopped run
-    is simply repeated."""
+    A new table starts from the staged title ratings. Each run only adds the winner of each
+    delivered title, and readers take the best row of a title. Deliveries merged before
+    change nothing, so a stopped run is simply repeated."""
     table_dir = table_dir or work_dir(spark, "current-ratings")
-    version = last_version(spark, table_dir) + 1
-    deliveries = typed_deliveries(read_table(spark, data_dir, "ratings_history"))
-    start = (base_ratings(staged(spark, data_dir, "title_ratings")) if version == 0
-             else spark.createDataFrame([], CURRENT_SCHEMA))
-    store_current_ratings(merge_current_ratings(start, deliveries), table_dir, version)
-    return read_rows(spark, table_dir, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+    new = merge_current_ratings(spark.createDataFrame([], CURRENT_SCHEMA),
+                                typed_deliveries(read_table(spark, data_dir, "ratings_history")))
+    if read_batches(spark, table_dir, CURRENT_SCHEMA).isEmpty():
+        append_rows(base_ratings(staged(spark, data_dir, "title_ratings")), table_dir)
+    append_rows(new, table_dir)
+    return newest_ratings(read_batches(spark, table_dir, CURRENT_SCHEMA)).select(*CURRENT_COLUMNS)
 
 
 def ratings_as_of_date(spark: SparkSession, data_dir: str, as_of: str | dt.date = "2026-02-15") -> DataFrame:

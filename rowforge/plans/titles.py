@@ -40,16 +40,20 @@ def build_genre_dim(basics: DataFrame) -> DataFrame:
     return dimension_by_name(names, "genre_name", "genre_id")
 
 
-def build_title_genre(basics: DataFrame, genre_dim: DataFrame) -> DataFrame:
-    """Distinct (title_id, genre_id) pairs."""
-    pairs = (
+def title_genre_names(basics: DataFrame) -> DataFrame:
+    """Distinct (title_id, genre_name) pairs, for reports that need no genre ids."""
+    return (
         genre_names(basics)
         .filter(F.col("genre_name") != MISSING)
         .select(prefixed_id("tconst").alias("title_id"), "genre_name")
         .filter(F.col("title_id").isNotNull())
         .distinct()
     )
-    joined = lookup_key(pairs, genre_dim, "genre_name", "genre_name", "genre_id")
+
+
+def build_title_genre(basics: DataFrame, genre_dim: DataFrame) -> DataFrame:
+    """Distinct (title_id, genre_id) pairs."""
+    joined = lookup_key(title_genre_names(basics), genre_dim, "genre_name", "genre_name", "genre_id")
     return joined.select("title_id", "genre_id").filter(F.col("genre_id").isNotNull())
 
 

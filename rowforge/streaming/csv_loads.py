@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowforge.plans.price_files import load_files
 from rowforge.session import checkpoint_dir
-from rowforge.streaming.changelog import read_log, write_batch
+from rowforge.sources.batches import read_batches, write_batch
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -58,14 +58,14 @@ def read_manifest(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 def _complete_lines(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
     """The lines of every complete file that no earlier batch has loaded."""
-    arrivals = read_log(spark, os.path.join(out_dir, "_arrivals"), ARRIVALS, keep_batch=True)
-    loaded = read_log(spark, os.path.join(out_dir, "_loaded"), T.StructType(SUMMARY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
+    arrivals = read_batches(spark, os.path.join(out_dir, "_arrivals"), ARRIVALS, keep_batch=True)
+    loaded = read_batches(spark, os.path.join(out_dir, "_loaded"), T.StructType(SUMMARY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
     pending = arrivals.join(loaded.where(F.col("batch_id") < batch_id).select("file_name"), "file_name", "left_anti")
     full = pending.groupBy("file_name").agg(F.max("line_count").alias("line_count"), F.sum("lines").alias("lines"))
     full = full.where("line_count is not null and lines > 0 and lines >= line_count").select("file_name", "line_count")
     # Naming the batches as well lets the scan skip the folders of all others.
     where = pending.where("lines > 0").select("file_name", "batch_id").join(full, "file_name")
-    lines = read_log(spark, os.path.join(out_dir, "_lines"), STORED_LINES, keep_batch=True)
+    lines = read_batches(spark, os.path.join(out_dir, "_lines"), STORED_LINES, keep_batch=True)
     lines = lines.join(where, ["file_name", "batch_id"]).select(*LINE_SCHEMA.fieldNames(), "line_count").distinct().checkpoint()
     # Lines delivered twice were counted twice above.
     short = lines.groupBy("file_name", "line_count").agg(F.count("*").alias("n")).where("n < line_count")
@@ -100,4 +100,4 @@ def start_file_loads(lines: DataFrame, manifest: DataFrame, out_dir: str, checkp
 
 def loaded_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-file load summary of every file loaded so far."""
-    return read_log(spark, os.path.join(out_dir, "_loaded"), SUMMARY_SCHEMA)
+    return read_batches(spark, os.path.join(out_dir, "_loaded"), SUMMARY_SCHEMA)

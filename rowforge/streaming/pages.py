@@ -1,7 +1,7 @@
 """Streaming extraction of book details from pages as they are fetched.
 
 Each micro-batch reads its pages once (the same per-page reader as the batch
-jobs) and merges them into a stored table by URL: the latest fetch's time and
+jobs) and keeps a row per URL: the time of its latest fetch and
 either the detail fields or a marker that the page is gone (null html) or is not
 a detail page. The marker keeps an older fetch that arrives late from coming back.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowforge.plans.catalogue import DETAIL_COLUMNS, page_facts
-from rowforge.sources.keyed_table import merge_rows, read_rows
+from rowforge.sources.batches import read_batches, write_batch
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("url", T.StringType()),
@@ -40,10 +40,10 @@ def read_pages(spark: SparkSession, landing_dir: str, files_per_batch: int = 4)
     return spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
-def _latest_fetches(stored: DataFrame, new: DataFrame) -> DataFrame:
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """The newest fetch of each URL."""
     row = F.struct(*FETCH_SCHEMA.fieldNames()[1:])
-    latest = stored.unionByName(new).groupBy("url").agg(F.max_by(row, F.struct("fetched_at", "is_detail")).alias("r"))
-    return latest.select("url", "r.*")
+    return fetches.groupBy("url").agg(F.max_by(row, F.struct("fetched_at", "is_detail")).alias("r")).select("url", "r.*")
 
 
 def start_page_extraction(pages: DataFrame, table_dir: str, checkpoint: str,
@@ -62,7 +62,7 @@ def start_page_extraction(pages: DataFrame, table_dir: str, checkpoint: str,
             F.regexp_substr(F.col("availability"), F.lit("[0-9]+")).alias("inventory"), "description",
         )
         out = parsed.unionByName(gone, allowMissingColumns=True).select(*FETCH_SCHEMA.fieldNames())
-        merge_rows(out, table_dir, FETCH_SCHEMA, "url", _latest_fetches, batch_id)
+        write_batch(out, table_dir, batch_id)
 
     writer = pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,4 +71,4 @@ def start_page_extraction(pages: DataFrame, table_dir: str, checkpoint: str,
 
 def current_details(spark: SparkSession, table_dir: str) -> DataFrame:
     """Book details of each URL whose latest fetch is a detail page."""
-    return read_rows(spark, table_dir, FETCH_SCHEMA).filter("is_detail").select(*DETAIL_COLUMNS)
+    return latest_fetches(read_batches(spark, table_dir, FETCH_SCHEMA)).filter("is_detail").select(*DETAIL_COLUMNS)

@@ -14,11 +14,10 @@ from rowforge.plans.ratings import (
     CURRENT_COLUMNS,
     CURRENT_SCHEMA,
     merge_current_ratings,
-    store_current_ratings,
+    newest_ratings,
     typed_deliveries,
 )
-from rowforge.sources.keyed_table import read_rows
-from rowforge.streaming.changelog import read_log, write_batch
+from rowforge.sources.batches import append_rows, read_batches, write_batch
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("dump_date", T.DateType()),
@@ -48,30 +47,35 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def seed_current(base: DataFrame, table_dir: str) -> None:
-    """Store the starting state (undated base ratings) of the current table."""
-    store_current_ratings(base, table_dir, 0)
+    """Store the starting state of the current table: undated base ratings, or the rows of
+    ``stored_ratings`` of a table whose many batches shall go on as one in a new folder."""
+    append_rows(base, table_dir)
 
 
 def start_ratings_upsert(deliveries: DataFrame, table_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Apply delivery micro-batches to the stored current-ratings table.
 
-    Each batch is reduced to one winning delivery per title and merged into the parts of
-    the table that hold these titles. No row is dropped for lateness: the merge is ordered
-    by dump date, so a delivery arriving days late still lands where it belongs and never
-    replaces a newer one. A batch replayed after a stop replaces what it had stored."""
+    Each batch is reduced to one winning delivery per title and kept as a folder of its own.
+    No row is dropped for lateness: winners are chosen by dump date, so a delivery arriving
+    days late never replaces a newer one. A batch replayed after a stop replaces its folder."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         none = batch.sparkSession.createDataFrame([], CURRENT_SCHEMA)
-        store_current_ratings(merge_current_ratings(none, typed_deliveries(batch)), table_dir, batch_id + 1)
+        write_batch(merge_current_ratings(none, typed_deliveries(batch)), table_dir, batch_id)
 
     writer = deliveries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def stored_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The winning row of each title with all that later merges need."""
+    return newest_ratings(read_batches(spark, table_dir, CURRENT_SCHEMA))
+
+
 def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored current-ratings table."""
-    return read_rows(spark, table_dir, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+    return stored_ratings(spark, table_dir).select(*CURRENT_COLUMNS)
 
 
 # --- daily summary -------------------------------------------------------------------
@@ -98,7 +102,7 @@ def start_daily_summary(deliveries: DataFrame, table_dir: str, checkpoint: str,
         rows = os.path.join(table_dir, "deliveries")
         fresh = batch.select(*HISTORY_SCHEMA.fieldNames()).distinct()
         write_batch(fresh, rows, batch_id, "dump_date")
-        known = read_log(batch.sparkSession, rows, T.StructType(HISTORY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
+        known = read_batches(batch.sparkSession, rows, T.StructType(HISTORY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
         dates = [r["dump_date"] for r in known.filter(F.col("batch_id") == batch_id).select("dump_date").distinct().collect()]
         touched = F.col("dump_date").isin([d for d in dates if d])
         touched = touched | F.col("dump_date").isNull() if None in dates else touched
@@ -112,6 +116,6 @@ def start_daily_summary(deliveries: DataFrame, table_dir: str, checkpoint: str,
 
 def daily_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored summary: the newest row of each dump date."""
-    rows = read_log(spark, os.path.join(table_dir, "summary"), T.StructType(SUMMARY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
+    rows = read_batches(spark, os.path.join(table_dir, "summary"), T.StructType(SUMMARY_SCHEMA.fields + [BATCH_ID]), keep_batch=True)
     newest = rows.groupBy("dump_date").agg(F.max_by(F.struct(*SUMMARY_SCHEMA.fieldNames()[1:]), "batch_id").alias("s"))
     return newest.select("dump_date", "s.*")
