@@ -3,8 +3,9 @@
 A text begins as single characters. All adjacent pairs that form a piece wait in an
 agenda, the best score first and the leftmost of equal ones; the pair taken from it
 becomes one symbol, whose pairs with its neighbours join the agenda. Characters that are
-no piece are written as their UTF-8 bytes. No piece goes on after a word's end, so words
-are merged one by one, and frequent words only once in each worker.
+no piece are written as their UTF-8 bytes. No piece goes on after a word's end, so each word
+has an agenda of its own. Those of all new words of a batch are rows of one table, from which
+every turn takes each row's best pair; words met before are looked up.
 
 Every Arrow batch is encoded a second time by the sentencepiece library, and each row
 says whether the ids agree. The library also decodes them.
@@ -13,11 +14,12 @@ says whether the ids agree. The library also decodes them.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import chain
-from operator import add
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,26 +28,23 @@ from pyspark.sql import functions as F
 from rowforge.llm.words import grouped
 
 SPACE = "▁"
-KNOWN_WORDS = 300_000  # a worker remembers the ids of up to twice as many words
+KNOWN_WORDS = 300_000  # a worker remembers the ids of up to about twice as many words
 PLACES = 1 << 32  # more than a text has characters
-NO_PAIR = 1 << 62  # the rank of what is no piece
-SHORT = 50
+SHORT = 32  # longer words are merged one by one and not remembered
+ROWS = 4096  # words merged together
+NO_PAIR = np.iinfo(np.int32).max  # the rank of what is no piece
+CHARACTERS = 0x110000
 
 
-class KnownWords(dict):
-    """The ids of words met lately; others are found and remembered."""
+class Spelled(dict):
+    """Code point -> the ids of its UTF-8 bytes."""
 
-    def __init__(self, find: Callable[[str], tuple[int, ...]]):
-        self.find, self.older = find, {}
+    def __init__(self, ids: dict[int, int]):
+        self.ids = ids
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.older.get(word) or self.find(word)
-        if len(word) <= SHORT:
-            if len(self) >= KNOWN_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
+    def __missing__(self, code: int) -> list[int]:
+        self[code] = [self.ids[b] for b in chr(code).encode()]
+        return self[code]
 
 
 class PieceCodec:
@@ -64,32 +63,103 @@ class PieceCodec:
         self.ranks = {p: ranks[score] * PLACES for p, score in scores.items()}
         self.longest = max(map(len, self.ids), default=0) + 1
         self.bytes = {int(p[1:-1], 16): i for i, p in enumerate(pieces) if self.library.is_byte(i)}
-        inside = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known = KnownWords(self.word_ids)
+        self.spelled = Spelled(self.bytes)
+        self.inside = any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        self.words = re.compile("(?s).+" if self.inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self._number_pairs(ranks, scores)
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def _number_pairs(self, ranks: dict[float, int], scores: dict[str, float]) -> None:
+        """Number the symbols, pieces first and then all characters, and list the pairs of
+        symbols that form a piece, sorted, with that piece."""
+        self.numbers = numbers = {p: n for n, p in enumerate(self.ids)}
+        self.symbols = len(numbers) + CHARACTERS
+
+        def number(symbol: str) -> int | None:
+            return numbers.get(symbol, len(numbers) + ord(symbol) if len(symbol) == 1 else None)
+
+        pairs = {}
+        for piece, n in numbers.items():
+            for cut in range(1, len(piece)):
+                left, right = number(piece[:cut]), number(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left * self.symbols + right] = n
+        self.pairs = np.array(sorted(pairs) + [np.iinfo(np.int64).max])
+        self.joined = np.array([pairs[p] for p in sorted(pairs)] + [len(numbers)])
+        self.piece_ranks = np.array([ranks[scores[p]] for p in numbers] + [NO_PAIR], np.int32)
+        self.numbered = list(self.ids.values())
+        self.piece_ids = np.array(self.numbered, np.int64)
+        self.characters = np.arange(CHARACTERS) + len(numbers)
+        for piece, n in numbers.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = n
 
     def __reduce__(self):
         return PieceCodec, (self.model,)
 
+    def _pieces_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The number of the piece that each pair of symbols forms; one more than the last if none."""
+        keys = left.astype(np.int64) * self.symbols + right
+        at = np.searchsorted(self.pairs, keys)
+        return np.where(self.pairs[at] == keys, self.joined[at], len(self.piece_ids))
+
+    def merged_together(self, words: Sequence[str]) -> Iterator[tuple[int, ...]]:
+        """The ids of words of similar length. A row holds a word's symbols, and another its
+        agenda: the rank of each adjacent pair."""
+        if not words:
+            return
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(lengths.max()) + 2
+        end = -1  # stands after the last symbol and forms no pair
+        parts = np.full((len(words), width), end, np.int32)
+        parts[np.arange(width) < lengths[:, None]] = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        agenda = np.full((len(words), width), NO_PAIR, np.int32)
+        pairs = np.arange(1, width + 1) < lengths[:, None]
+        rows, places = np.nonzero(pairs)
+        agenda[rows, places] = self.piece_ranks[self._pieces_of(parts[rows, places], parts[rows, places + 1])]
+        done = np.full_like(parts, end)
+        words_left, columns = np.arange(len(words)), np.arange(width - 1)
+        while len(words_left):
+            best = agenda.argmin(axis=1)
+            going = agenda[np.arange(len(best)), best] != NO_PAIR
+            if not going.all():
+                done[words_left[~going]] = parts[~going]
+                words_left, best, parts, agenda = words_left[going], best[going], parts[going], agenda[going]
+            rows = np.arange(len(best))
+            joined = self._pieces_of(parts[rows, best], parts[rows, best + 1])
+            # What stands after the pair moves up by one place.
+            after = columns > best[:, None]
+            np.copyto(parts[:, :-1], parts[:, 1:], where=after)
+            np.copyto(agenda[:, :-1], agenda[:, 1:], where=after)
+            parts[rows, best] = joined
+            following = parts[rows, best + 1]
+            agenda[rows, best] = np.where(following == end, NO_PAIR, self.piece_ranks[self._pieces_of(joined, following)])
+            rows, best, joined = rows[best > 0], best[best > 0], joined[best > 0]
+            agenda[rows, best - 1] = self.piece_ranks[self._pieces_of(parts[rows, best - 1], joined)]
+        sizes = (done != end).sum(axis=1).tolist()
+        unknown = (done >= len(self.piece_ids)).any(axis=1)
+        ids = self.piece_ids[np.clip(done, 0, len(self.piece_ids) - 1)].tolist()
+        for i in np.flatnonzero(unknown).tolist():
+            ids[i] = list(self._with_unknown(done[i, : sizes[i]].tolist()))
+            sizes[i] = len(ids[i])
+        for row, size in zip(ids, sizes):
+            yield tuple(row[:size])
+
+    def _with_unknown(self, symbols: list[int]) -> Iterator[int]:
+        """The ids of symbols some of which are characters without a piece."""
+        unknown, pieces = False, len(self.piece_ids)
+        for symbol in symbols:
+            if symbol < pieces:
+                yield self.numbered[symbol]
+            elif self.bytes:
+                yield from self.spelled[symbol - pieces]
+            elif not unknown:  # unknown characters in a row count as one
+                yield self.library.unk_id()
+            unknown = symbol >= pieces
+
     def merged(self, word: str) -> list[str]:
-        """The pieces of a word. Short ones keep their agenda in the order of places, which
-        is quick to search; long ones keep it in a heap."""
-        return self._merged_short(word) if len(word) <= SHORT else self._merged_long(word)
-
-    def _merged_short(self, word: str) -> list[str]:
-        rank_of, parts = self.ranks.get, list(word)
-        agenda = [rank_of(pair, NO_PAIR) for pair in map(add, word, word[1:])]
-        while agenda and (best := min(agenda)) != NO_PAIR:
-            i = agenda.index(best)
-            joined = parts[i] = parts[i] + parts[i + 1]
-            del agenda[i], parts[i + 1]
-            if i:
-                agenda[i - 1] = rank_of(parts[i - 1] + joined, NO_PAIR)
-            if i < len(agenda):
-                agenda[i] = rank_of(joined + parts[i + 1], NO_PAIR)
-        return parts
-
-    def _merged_long(self, word: str) -> list[str]:
+        """The pieces of a word of any length, with its agenda in a heap."""
         rank_of, longest, parts = self.ranks.get, self.longest, list(word)
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         parts.append("")
@@ -123,25 +193,35 @@ class PieceCodec:
 
     def word_ids(self, word: str) -> tuple[int, ...]:
         pieces = self.merged(word)
-        try:
-            return tuple(map(self.ids.__getitem__, pieces))
-        except KeyError:  # it has unknown characters
-            return tuple(self._with_unknown(pieces))
-
-    def _with_unknown(self, pieces: list[str]) -> Iterator[int]:
-        unknown = False
-        for piece in pieces:
-            if piece in self.ids:
-                yield self.ids[piece]
-            elif self.bytes:
-                yield from (self.bytes[b] for b in piece.encode())
-            elif not unknown:  # unknown characters in a row count as one
-                yield self.library.unk_id()
-            unknown = piece not in self.ids
-
-    def encode(self, text: str) -> list[int]:
-        words = self.words.findall(self.library.normalize(text))
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        return tuple(self._with_unknown([self.numbers.get(p, len(self.ids) + ord(p[0])) for p in pieces]))
+
+    def _learn(self, words: Iterable[str]) -> list[str]:
+        """Find the ids of all ``words`` not known yet; returns the long ones among these."""
+        if len(self.known) >= KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        new = set(words).difference(self.known)
+        self.known.update((word, self.older[word]) for word in new & self.older.keys())
+        new = sorted(new.difference(self.older), key=len)
+        short = bisect_right(new, SHORT, key=len)
+        for begin in range(0, short, ROWS):  # sorted by length, so that rows are well filled
+            words = new[begin : min(begin + ROWS, short)]
+            self.known.update(zip(words, self.merged_together(words)))
+        self.known.update((word, self.word_ids(word)) for word in new[short:])
+        return new[short:]
+
+    def _words(self, text: str) -> list[str]:
+        if self.inside or not text.startswith(SPACE) or SPACE * 2 in text or text.endswith(SPACE):
+            return self.words.findall(text)
+        return (SPACE + text[1:].replace(SPACE, "\0" + SPACE)).split("\0") if "\0" not in text else self.words.findall(text)
+
+    def encode(self, texts: Sequence[str]) -> list[list[int]]:
+        """The ids of each text."""
+        split = [self._words(self.library.normalize(text)) for text in texts]
+        long = self._learn(chain.from_iterable(split))
+        found = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        for word in long:
+            del self.known[word]
+        return found
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,7 +241,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         for batch in batches:
             rows = []
             for texts in grouped(batch.tolist()):
-                found = [codec.encode(t) for t in texts]
+                found = codec.encode(texts)
                 checked = codec.library.encode(texts, num_threads=1)
                 decoded = codec.library.decode(found, num_threads=1)
                 rows += zip(found, decoded, map(list.__eq__, found, checked))

@@ -23,9 +23,9 @@ def test_ids_equal_the_library(model_file):
         codec = PieceCodec(file.read())
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choices(" ▁ab1é\n<0xA>tehin", k=rng.randint(1, 60))) for _ in range(3000)]
-    assert [codec.encode(t) for t in texts] == codec.library.encode(texts)
-    assert codec.library.decode([codec.encode(t) for t in ODD]) == ODD
-    assert codec.library.decode(codec.encode("a▁b")) == "a b"  # the sign for a space is read as one
+    assert codec.encode(texts) == codec.library.encode(texts)
+    assert codec.library.decode(codec.encode(ODD)) == ODD
+    assert codec.library.decode(codec.encode(["a▁b"])) == ["a b"]  # the sign for a space is read as one
 
 
 def test_rows(spark, model_file):
