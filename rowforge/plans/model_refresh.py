@@ -91,5 +91,5 @@ def refresh_movie_model(spark: SparkSession, data_dir: str, store: str | None =
     store = store or work_dir(spark, "movie-builds")
     today, changes = read_dumps(spark, data_dir), read_table(spark, data_dir, "dump_changes")
     refresh_model(spark, today, store, "day-1")
-    tomorrow = {n: next_dump(df, changes.where(F.col("dump") == n), DUMPS[n]) for n, df in today.items()}
+    tomorrow = {n: stored(next_dump(df, changes.where(F.col("dump") == n), DUMPS[n]), n) for n, df in today.items()}
     return refresh_model(spark, tomorrow, store, "day-2")
