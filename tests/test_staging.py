@@ -24,3 +24,16 @@ def test_keys_of_each_table_are_counted_by_a_job_of_their_own(spark):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= len(model.NOT_NULL) + len(model.CHECK_01)
     assert sorted((r.table_name, r.rule, r.rows) for r in report.collect()) == sorted((t, "primary_key", 2) for t in model.PRIMARY_KEYS)
+
+
+def test_each_relation_is_checked_by_a_job_of_its_own(spark):
+    columns = {t: {*key} for t, key in model.PRIMARY_KEYS.items()}
+    for child, column, parent, key in model.FOREIGN_KEYS:
+        columns[child].add(column)
+        columns[parent].add(key)
+    # Every value is 1, save for a rating of title 7, which is nowhere listed.
+    tables = {t: spark.createDataFrame([[1] * len(c)] * 2, ", ".join(f"{x} long" for x in sorted(c))) for t, c in columns.items()}
+    tables["Title_Rating"] = spark.createDataFrame([(1,), (7,), (7,), (None,)], "title_id long")
+    report = model.orphan_keys(tables)
+    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in report.collect()] == [("Title_Rating", "title_id", "Title", 7, 2)]
