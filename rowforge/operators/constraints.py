@@ -60,7 +60,7 @@ def check_foreign_key(child: DataFrame, child_table: str, child_col: str,
         .groupBy(F.col(child_col).alias("_v"))
         .agg(F.count(F.lit(1)).alias("child_rows"))
     )
-    parents = parent.select(F.col(parent_key).alias("_v")).distinct()
+    parents = parent.select(F.col(parent_key).alias("_v"))
     return values.join(parents, "_v", "left_anti").select(
         F.lit(child_table).alias("child_table"), F.lit(child_col).alias("child_column"),
         F.lit(parent_table).alias("parent_table"), F.col("_v").cast("long").alias("orphan_id"),
