@@ -43,14 +43,14 @@ def keep_ids(earlier: DataFrame, later: DataFrame, order: str) -> DataFrame:
     def same(other: DataFrame):
         return reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(other[f"_{c}"]) for c in columns))
 
-    old = earlier.select(*(F.col(c).alias(f"_{c}") for c in columns))
-    now = later.select(*(F.col(c).alias(f"_{c}") for c in columns), F.lit(True).alias("_in_use"))
+    old = earlier.select(F.col(id_col).alias("_kept"), *(F.col(c).alias(f"_{c}") for c in columns))
+    known = F.col("_kept").isNotNull()
+    both = stored(later.join(old, same(old), "full_outer").select(
+        "_kept", id_col, *(F.when(known, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in columns)), "matched-ids")
     last = earlier.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    new = number_rows(later.join(old, same(old), "left_anti"), [order], "_number")
-    kept = earlier.select(id_col, *columns).join(now, same(now), "left")
-    return stored(
-        kept.select(id_col, *columns, F.coalesce("_in_use", F.lit(False)).alias("in_use")).unionByName(
-            new.select((F.col("_number") + last).alias(id_col), *columns, F.lit(True).alias("in_use"))), "kept-ids")
+    new = number_rows(both.where(~known), [order], "_number")
+    return both.where(known).select(F.col("_kept").alias(id_col), *columns, F.col(id_col).isNotNull().alias("in_use")).unionByName(
+        new.select((F.col("_number") + last).alias(id_col), *columns, F.lit(True).alias("in_use")))
 
 
 def refresh_model(spark: SparkSession, dumps: dict[str, DataFrame], store: str, day: str) -> DataFrame:
@@ -68,11 +68,12 @@ def refresh_model(spark: SparkSession, dumps: dict[str, DataFrame], store: str,
         numbers = build_numbers(staged)
         if earlier:
             known = read_model(spark, earlier) | {"akas_clean": spark.read.parquet(f"{earlier}/akas_ids")}
-            numbers = {n: keep_ids(known[n], table, "akas_id" if n == "akas_clean" else table.columns[1])
+            numbers = {n: keep_ids(known[n], table, "akas_id") if n == "akas_clean" else stored(keep_ids(known[n], table, table.columns[1]), n)
                        for n, table in numbers.items()}
         else:
             numbers = {n: table.withColumn("in_use", F.lit(True)) for n, table in numbers.items()}
         numbers["akas_clean"].write.parquet(f"{out}/akas_ids")
+        numbers["akas_clean"] = spark.read.schema(numbers["akas_clean"].schema).parquet(f"{out}/akas_ids")
         reduce(DataFrame.unionByName, [
             numbers[n].toDF("id", "name", "in_use").select(F.lit(n).alias("table_name"), "name", "id", "in_use") for n in NAME_TABLES
         ]).write.parquet(f"{out}/names")
