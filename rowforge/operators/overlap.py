@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowforge.session import checkpoint_dir
+from rowforge.session import checkpoint_dir, stored
 
 
 def pairs_sharing(links: DataFrame, item: str, group: str, least: int) -> DataFrame:
@@ -29,15 +29,11 @@ def pairs_sharing(links: DataFrame, item: str, group: str, least: int) -> DataFr
         sized = links.join(links.groupBy("group").agg(F.count("*").alias("size")), "group")
         largest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), F.desc("group")))
         sought = links.join(sized.withColumn("n", largest).where(F.col("n") < least), ["item", "group"], "left_anti")
-    met = sought.withColumnRenamed("item", "a").join(sought.withColumnRenamed("item", "b"), "group").where("a < b")
-    degree = links.groupBy("item").agg(F.count("*").alias("degree"))
-    pairs = (
-        met.select("a", "b").distinct()
-        .join(degree.select(F.col("item").alias("a"), F.col("degree").alias("degree_a")), "a")
-        .join(degree.select(F.col("item").alias("b"), F.col("degree").alias("degree_b")), "b")
-    )
-    fewer = F.col("degree_a") <= F.col("degree_b")
-    probes = pairs.select("a", "b", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("item"),
-                          F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other")).join(links, "item")
-    shared = probes.join(links.withColumnRenamed("item", "other"), ["other", "group"])
-    return shared.groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
+    # Items bring their number of groups along, so that pairs, which are many more, needn't look it up.
+    sought = stored(sought.join(links.groupBy("item").agg(F.count("*").alias("degree")), "item"), "sought-links")
+    one, other = (sought.select("group", F.struct("degree", "item").alias(side)) for side in ("item", "other"))
+    # Each pair is met once, from its item with fewer groups.
+    pairs = one.join(other, "group").where("item < other").select(F.col("item.item").alias("item"), F.col("other.item").alias("other")).distinct()
+    shared = pairs.join(links, "item").join(links.withColumnRenamed("item", "other"), ["other", "group"])
+    counts = shared.groupBy("item", "other").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
+    return counts.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"), "shared")

@@ -79,3 +79,11 @@ def test_pairs_that_meet_in_the_largest_groups_are_found(spark):
         want = {(a, b): len(groups[a] & groups[b]) for a in groups for b in groups
                 if a < b and len(groups[a] & groups[b]) >= least}
         assert {(r.a, r.b): r.shared for r in pairs_sharing(links, "item", "group", least).collect()} == want
+
+
+def test_pairs_are_joined_with_their_groups_only(spark):
+    links = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 2), (1, 2)], "item long, group long")
+    found = pairs_sharing(links, "item", "group", 1)
+    # Joined are items with each other, then pairs with the groups of either.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 3
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 2), (1, 3, 1), (2, 3, 1)}
