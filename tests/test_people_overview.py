@@ -43,6 +43,16 @@ def test_influence_is_the_walkers_share(spark, damping):
     assert shared_group_influence(rows.limit(0), "person", "title").count() == 0
 
 
+def test_influence_takes_few_jobs(spark):
+    draw = np.random.default_rng(5)
+    rows = spark.createDataFrame([(int(p), int(t)) for p, t in zip(draw.zipf(1.5, 2000) % 700, draw.integers(0, 400, 2000))], "p long, t long")
+    spark.sparkContext.setJobGroup("influence", "one call")
+    assert shared_group_influence(rows, "p", "t").count() == rows.select("p").distinct().count()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("influence"))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs < 60
+
+
 def test_books_match_titles_by_name(spark, odd):
     known = {r.title_id: r for r in title_table(spark, odd).collect()}
     titles = [(r.primary_title, i, 0) for i, r in known.items()] + [(r.original_title, i, 1) for i, r in known.items()]
