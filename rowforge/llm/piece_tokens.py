@@ -3,8 +3,9 @@
 A text begins as single characters. All adjacent pairs that form a piece wait in an
 agenda, the best score first and the leftmost of equal ones; the pair taken from it
 becomes one symbol, whose pairs with its neighbours join the agenda. Characters that are
-no piece are written as their UTF-8 bytes. No piece goes on after a word's end, so words
-are merged one by one, and frequent words only once in each worker.
+no piece are written as their UTF-8 bytes. No piece goes on after a word's end, nor as a
+rule from letters to other characters, so words and the signs around them are merged one
+by one, and frequent ones only once in each worker.
 
 Every Arrow batch is encoded a second time by the sentencepiece library, and each row
 says whether the ids agree. The library also decodes them.
@@ -30,6 +31,12 @@ KNOWN_WORDS = 300_000  # a worker remembers the ids of up to twice as many words
 PLACES = 1 << 32  # more than a text has characters
 NO_PAIR = 1 << 62  # the rank of what is no piece
 SHORT = 50
+# Ways to cut a text into words, the finest first. Superscript digits count as signs.
+WORDS = (
+    f"{SPACE}*(?:[^\\W\\d_¹²³]+|(?:(?!{SPACE})[\\W\\d_¹²³])+)|{SPACE}+",  # letters apart from signs
+    f"{SPACE}*[^{SPACE}]+|{SPACE}+",
+    "(?s:.+)",
+)
 
 
 class KnownWords(dict):
@@ -64,8 +71,8 @@ class PieceCodec:
         self.ranks = {p: ranks[score] * PLACES for p, score in scores.items()}
         self.longest = max(map(len, self.ids), default=0) + 1
         self.bytes = {int(p[1:-1], 16): i for i, p in enumerate(pieces) if self.library.is_byte(i)}
-        inside = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Where a way to cut depends on two neighbours only and cuts no piece, no merge crosses its cuts.
+        self.words = next(w for w in map(re.compile, WORDS) if all(w.fullmatch(p) and len(w.findall(p)) == 1 for p in self.ids))
         self.known = KnownWords(self.word_ids)
 
     def __reduce__(self):
@@ -163,7 +170,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
             for texts in grouped(batch.tolist()):
                 found = [codec.encode(t) for t in texts]
                 checked = codec.library.encode(texts, num_threads=1)
-                decoded = codec.library.decode(found, num_threads=1)
+                decoded = map(codec.library.decode, found)
                 rows += zip(found, decoded, map(list.__eq__, found, checked))
             yield pd.DataFrame(rows, columns=["ids", "decoded", "agrees"])
 

@@ -28,6 +28,14 @@ def test_ids_equal_the_library(model_file):
     assert codec.library.decode(codec.encode("a▁b")) == "a b"  # the sign for a space is read as one
 
 
+def test_words_are_known_whatever_signs_follow(model_file):
+    with open(model_file, "rb") as file:
+        codec = PieceCodec(file.read())
+    text = "so so, so. so² (so\nso)"
+    assert codec.encode(text) == codec.library.encode(text)
+    assert set(codec.known) == {"▁so", ",", ".", "²", "▁(", "so", "\n", ")"}
+
+
 def test_rows(spark, model_file):
     rows = [(i, t, "clash") for i, t in enumerate(ODD)] + [(0, None, ""), (0, None, ""), (None, "two words", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
